@@ -22,7 +22,7 @@ def _normalized_amount(c: Column | str) -> Column:
 def amount_status(c: Column | str) -> Column:
     """``empty``, ``ok`` or ``bad`` for a raw amount text (null stays null)."""
     normalized, stripped = _normalized_amount(c)
-    value = F.try_cast(normalized, MONEY)
+    value = normalized.try_cast(MONEY)
     return (
         F.when(stripped.isNull(), F.lit(None))
         .when(stripped == "", F.lit("empty"))
@@ -39,11 +39,11 @@ def parse_amount_text(c: Column | str) -> Column:
     and the comma is the decimal mark. Anything else is null.
     """
     normalized, _ = _normalized_amount(c)
-    return F.when(normalized.rlike(_CLEAN_NUMBER), F.try_cast(normalized, MONEY))
+    return F.when(normalized.rlike(_CLEAN_NUMBER), normalized.try_cast(MONEY))
 
 
 def parse_brazilian_amount(c: Column | str) -> Column:
     """A ``-1.234,56`` style amount: dots dropped, comma as decimal mark."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_cast(F.replace(F.replace(col, F.lit("."), F.lit("")),
-                                F.lit(","), F.lit(".")), MONEY)
+    return F.replace(F.replace(col, F.lit("."), F.lit("")),
+                     F.lit(","), F.lit(".")).try_cast(MONEY)

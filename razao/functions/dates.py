@@ -25,7 +25,7 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     iso = F.concat_ws(
         "-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0")
     )
-    return F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
 def parse_date_text(c: Column | str, formats=None) -> Column:
