@@ -57,6 +57,10 @@ class LedgerStore:
         out = rows.withColumn("month", month_of("date"))
         out.write.mode("append").partitionBy("month").parquet(self.path("transactions"))
 
+    def write_table(self, table: str, rows: DataFrame) -> None:
+        """Create ``table``; refuses to replace one that exists."""
+        rows.write.mode("errorifexists").parquet(self.path(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
 
