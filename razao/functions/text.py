@@ -73,7 +73,7 @@ def nfkd_ascii(names: pd.Series) -> pd.Series:
 
 def normalize_header(c: Column | str) -> Column:
     """Header name as compared against the alias table: ASCII, lower, trimmed."""
-    return F.trim(F.lower(nfkd_ascii(_col(c))))
+    return strip_space(F.lower(nfkd_ascii(_col(c))))
 
 
 # Portuguese header aliases and the field each one names.
@@ -124,9 +124,8 @@ def _undo_one_encoding(text: Column) -> Column:
     """One step of double-encoding repair, or the text unchanged."""
     as_latin1 = F.translate(text, _CP1252_CHARS, _CP1252_BYTES_AS_LATIN1)
     maps = as_latin1.rlike(r"^[\x{0}-\x{FF}]*$")
-    raw = F.encode(as_latin1, "ISO-8859-1").cast("string")
-    valid = F.is_valid_utf8(raw)
-    decoded = F.when(maps & valid, raw)
+    raw = F.when(maps, F.encode(as_latin1, "ISO-8859-1").cast("string"))
+    decoded = F.when(F.is_valid_utf8(raw), raw)
     return F.when(decoded.isNotNull() & (decoded != text), decoded).otherwise(text)
 
 

@@ -78,7 +78,13 @@ def delimiter_of(header: Column) -> Column:
 
 
 def split_fields(text: Column, delimiter: Column) -> Column:
-    """Fields of a line split at the delimiter outside quotes, quotes removed."""
+    """Fields of a line split at the delimiter outside quotes, quotes removed.
+
+    An unterminated quote runs to the end of the line, as CSV readers treat
+    it: the line is closed with a virtual quote before splitting.
+    """
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    text = F.when(quotes % 2 == 1, F.concat(text, F.lit('"'))).otherwise(text)
     parts = None
     for d in DELIMITERS:
         pattern = ("\\" + d if d in "|" else d) + _OUTSIDE_QUOTES
