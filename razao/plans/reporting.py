@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
-from razao.operators import audits, balances, listings, reports
+from razao.operators import audits, balances, insights, listings, reports
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +128,13 @@ def featurize_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 def running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Running balance of each account in date order."""
     return balances.running_balance(_ledger(spark, folder))
+
+
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants charged in three or more consecutive months, per account."""
+    return insights.recurring_payments(_ledger(spark, folder))
+
+
+def category_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly total against the previous month."""
+    return insights.category_month_change(_ledger(spark, folder), _categories(spark, folder))

@@ -1,7 +1,7 @@
 import pytest
 
 from oracle import assert_matches
-from razao.operators import audits, balances, listings, reports
+from razao.operators import audits, balances, insights, listings, reports
 from razao.plans import reporting
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (reporting.ledger_integrity_check, audits.LEDGER_INTEGRITY_CHECK_SQL, False),
     (reporting.format_statement_lines, audits.FORMAT_STATEMENT_LINES_SQL, False),
     (reporting.running_balance, balances.RUNNING_BALANCE_SQL, False),
+    (reporting.recurring_payments, insights.RECURRING_PAYMENTS_SQL, False),
+    (reporting.category_month_change, insights.CATEGORY_MONTH_CHANGE_SQL, True),
 ]
 
 
