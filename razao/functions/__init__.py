@@ -3,6 +3,7 @@
 from razao.functions.amounts import amount_status, parse_amount_text, parse_brazilian_amount
 from razao.functions.dates import month_of, parse_date_text
 from razao.functions.formatting import statement_line
+from razao.functions.plan import fence
 from razao.functions.text import (
     description_key,
     fold_name,
@@ -14,6 +15,7 @@ from razao.functions.text import (
 
 __all__ = [
     "amount_status",
+    "fence",
     "description_key",
     "fold_name",
     "month_of",

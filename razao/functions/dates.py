@@ -9,15 +9,8 @@ from razao.functions.text import strip_space
 
 # Accepted statement date formats, tried in this order; the first that
 # matches the whole text and names a real calendar day wins, so 03/04/2025
-# is 3 April and 02/13/2025 is 13 February. Each entry is
-# (format, regex, group of day, group of month, group of year).
-DATE_FORMATS = [
-    ("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 1, 2, 3),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 2, 1, 3),
-    ("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 3, 2, 1),
-    ("d-M-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", 1, 2, 3),
-    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})$", 3, 2, 1),
-]
+# is 3 April and 02/13/2025 is 13 February. d and M have one or two digits.
+DATE_FORMATS = ["d/M/yyyy", "M/d/yyyy", "yyyy-M-d", "d-M-yyyy", "yyyy/M/d"]
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -28,18 +21,23 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.try_to_date(iso, "yyyy-MM-dd")
 
 
-def parse_date_text(c: Column | str, formats=None) -> Column:
-    """Parse statement date text under the accepted formats, else null."""
+def parse_date_text(c: Column | str) -> Column:
+    """Parse statement date text under the accepted formats, else null.
+
+    The trimmed text is split once at ``/`` and ``-``; its shape (which
+    separator, where the four-digit year is) selects the formats that can
+    apply, tried in the accepted order.
+    """
     text = strip_space(F.col(c) if isinstance(c, str) else c)
-    options = []
-    for _name, regex, d, m, y in formats or DATE_FORMATS:
-        parsed = date_from_parts(
-            F.regexp_extract(text, regex, y),
-            F.regexp_extract(text, regex, m),
-            F.regexp_extract(text, regex, d),
-        )
-        options.append(F.when(text.rlike(regex), parsed))
-    return F.coalesce(*options)
+    parts = F.split(text, "[/-]", -1)
+    p1, p2, p3 = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
+    return (
+        F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"),
+               F.coalesce(date_from_parts(p3, p2, p1), date_from_parts(p3, p1, p2)))
+        .when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), date_from_parts(p1, p2, p3))
+        .when(text.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$"), date_from_parts(p3, p2, p1))
+        .when(text.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), date_from_parts(p1, p2, p3))
+    )
 
 
 def month_of(c: Column | str) -> Column:

@@ -1,10 +1,10 @@
 """CSV statements from their physical lines.
 
-The lines of every file sit in one table, so a whole folder of statements in
-many dialects is read by one plan: a per-file profile (encoding, delimiter,
-header layout) is aggregated from the lines, joined back to them, and each
-line is decoded, split and cleaned with column expressions. Nothing is read
-file by file and no line passes through Python.
+The lines of every file sit in one table, keyed by (file_id, line_no), so a
+whole folder of statements in many dialects is read by one plan: a per-file
+profile (encoding, delimiter, header layout) is aggregated from the lines,
+joined back to them, and each line is decoded, split and cleaned with column
+expressions. Nothing is read file by file and no line passes through Python.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from razao.functions.amounts import amount_status, parse_amount_text
 from razao.functions.dates import parse_date_text
+from razao.functions.plan import fence
 from razao.functions.encoding import bom_encoding, decode_line, is_valid_utf8_bytes
 from razao.functions.text import (
     DESCRIPTION_ALIASES,
@@ -29,11 +30,6 @@ DELIMITERS = [",", ";", "\t", "|"]
 _OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def unique_lines(csv_lines: DataFrame) -> DataFrame:
-    """One row per (file, line): repeated copies of a physical line count once."""
-    return csv_lines.dropDuplicates(["file_id", "line_no"])
-
-
 def file_profiles(statement_files: DataFrame, csv_lines: DataFrame,
                   formats=TEXT_FORMATS) -> DataFrame:
     """Per text file with lines: encoding, BOM flag, header text and delimiter.
@@ -42,11 +38,11 @@ def file_profiles(statement_files: DataFrame, csv_lines: DataFrame,
     every line is valid UTF-8, else Windows-1252.
     """
     files = files_of(statement_files, formats).select("file_id", "path", "account", "format")
-    lines = unique_lines(csv_lines)
-    stats = lines.groupBy("file_id").agg(
-        F.bool_and(is_valid_utf8_bytes(F.col("raw"))).alias("all_utf8"),
-        F.first(F.when(F.col("line_no") == 1, F.col("raw")), ignorenulls=True).alias("first_raw"),
-    )
+    validity = csv_lines.groupBy("file_id").agg(
+        F.bool_and(is_valid_utf8_bytes(F.col("raw"))).alias("all_utf8"))
+    first_lines = csv_lines.where(F.col("line_no") == 1).select(
+        "file_id", F.col("raw").alias("first_raw"))
+    stats = validity.join(first_lines, "file_id", "left")
     bom = bom_encoding(F.col("first_raw"))
     enc = F.coalesce(bom, F.when(F.col("all_utf8"), F.lit("utf-8")), F.lit("windows-1252"))
     profiled = files.join(stats, "file_id", "inner").select(
@@ -98,15 +94,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^"(.*)"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header_fields(profiles: DataFrame) -> DataFrame:
+def header_fields(profiles: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per header field: position, raw name, normalised name, target field."""
+    carry = carry or []
     exploded = profiles.select(
-        "file_id",
+        "file_id", *carry,
         F.posexplode(split_fields(F.col("header_text"), F.col("delimiter"))).alias("pos", "raw_name"),
     )
     normalized = normalize_header(F.col("raw_name"))
     return exploded.select(
-        "file_id",
+        "file_id", *carry,
         (F.col("pos") + 1).cast("int").alias("position"),
         "raw_name",
         normalized.alias("normalized"),
@@ -115,21 +112,21 @@ def header_fields(profiles: DataFrame) -> DataFrame:
 
 def header_layouts(profiles: DataFrame) -> DataFrame:
     """Per file: field count and the positions of date, amount, id and descriptions."""
-    fields = header_fields(profiles)
+    carry = ["path", "account", "encoding", "delimiter"]
+    fields = header_fields(profiles, carry)
 
     def first_pos(cond: Column) -> Column:
         return F.min(F.when(cond, F.col("position")))
 
     desc_positions = F.array_compact(F.array(
         *[first_pos(F.col("normalized") == alias) for alias in DESCRIPTION_ALIASES]))
-    layout = fields.groupBy("file_id").agg(
+    return fields.groupBy("file_id", *carry).agg(
         F.count(F.lit(1)).alias("n_fields"),
         first_pos(F.col("field") == "date").alias("date_pos"),
         first_pos(F.col("field") == "value").alias("value_pos"),
         first_pos(F.col("field") == "id").alias("id_pos"),
         desc_positions.alias("desc_positions"),
     )
-    return profiles.join(layout, "file_id", "inner")
 
 
 def _field_at(fields: Column, pos: Column) -> Column:
@@ -143,7 +140,7 @@ def csv_data_lines(statement_files: DataFrame, csv_lines: DataFrame) -> DataFram
     fields as its header.
     """
     layouts = header_layouts(file_profiles(statement_files, csv_lines, ("csv",)))
-    lines = unique_lines(csv_lines).where(F.col("line_no") > 1)
+    lines = csv_lines.where(F.col("line_no") > 1)
     joined = lines.join(layouts, "file_id", "inner")
     text = decode_line(F.col("raw"), F.col("encoding"))
     decoded = joined.withColumn("text", text).where(F.col("text") != "")
@@ -185,7 +182,7 @@ def parsed_csv_lines(statement_files: DataFrame, csv_lines: DataFrame) -> DataFr
         .when(date.isNull(), F.lit("bad_date"))
         .when(F.col("value_pos").isNotNull() & (status == "bad"), F.lit("bad_amount"))
     )
-    return lines.select(
+    return fence(lines.select(
         "file_id",
         F.col("line_no").alias("source_pos"),
         date.alias("date"),
@@ -196,7 +193,7 @@ def parsed_csv_lines(statement_files: DataFrame, csv_lines: DataFrame) -> DataFr
         "path",
         reason.alias("reason"),
         F.col("text").alias("raw"),
-    )
+    ))
 
 
 PARSED_COLUMNS = ["file_id", "source_pos", "date", "description", "value", "external_id",

@@ -59,21 +59,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
-
-
-class Tables:
-    """Lazy access to the stored tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-    def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Load one table.
+
+    A table stored in fewer input splits than the session has cores (a
+    small table, or one written as a single huge row group) is spread over
+    all cores with a round-robin shuffle, so the CPU-heavy parsing and
+    scoring downstream runs in parallel. Large, naturally split tables are
+    read as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
