@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from razao.functions.dates import month_of
 from razao.functions.formatting import statement_line
 from razao.functions.text import description_key, fold_name, repair_double_encoding
+from razao.operators.reports import DESCRIPTION_KEY_SQL, STRIP_SQL
 from razao.tables import LABEL_SOURCES
 
 
@@ -169,3 +170,34 @@ SELECT id,
   END AS line
 FROM ledger_entries
 """
+
+ACCOUNT_NAME_VARIANTS_SQL = """
+WITH names AS (
+  SELECT account AS spelling, count(*) AS ledger_rows, 0 AS files
+  FROM ledger_entries WHERE account IS NOT NULL GROUP BY 1
+  UNION ALL
+  SELECT account, 0, count(*) FROM statement_files WHERE account IS NOT NULL GROUP BY 1
+), spellings AS (
+  SELECT spelling, sum(ledger_rows) AS ledger_rows, sum(files) AS files FROM names GROUP BY 1
+), folded AS (
+  SELECT lower(@STRIP@) AS folded, spelling, ledger_rows, files FROM spellings
+)
+SELECT folded, spelling, CAST(ledger_rows AS BIGINT) AS ledger_rows, CAST(files AS BIGINT) AS files
+FROM folded
+WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) >= 2)
+ORDER BY 1, 2
+""".replace("@STRIP@", STRIP_SQL.format(col="spelling"))
+
+FREQUENT_DESCRIPTIONS_SQL = """
+WITH keyed AS (SELECT @KEY@ AS key FROM ledger_entries),
+counts AS (SELECT key, count(*) AS n FROM keyed WHERE key IS NOT NULL GROUP BY key)
+SELECT key, CAST(n AS DOUBLE) AS est_count FROM counts
+WHERE n >= 0.005 * (SELECT count(*) FROM ledger_entries)
+""".replace("@KEY@", DESCRIPTION_KEY_SQL.format(col="description"))
+
+FEATURIZE_DESCRIPTIONS_SQL = """
+SELECT id,
+       coalesce(list_slice(regexp_extract_all(@KEY@, '[\\p{L}\\p{Nd}]+'), 1, 64), [])
+         AS tokens
+FROM ledger_entries
+""".replace("@KEY@", DESCRIPTION_KEY_SQL.format(col="description"))

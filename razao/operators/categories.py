@@ -115,3 +115,32 @@ def replay_category_requests(categories: DataFrame, requests: DataFrame) -> Data
 
     final = gathered.select(F.aggregate(F.col("log"), F.col("state"), step).alias("state"))
     return final.select(F.explode("state").alias("c")).select("c.id", "c.name")
+
+
+INIT_LEDGER_SQL = "SELECT id, name FROM categories"
+
+ADD_CATEGORIES_SQL = """
+WITH adds AS (
+  SELECT name, min(request_id) AS first_request FROM category_requests
+  WHERE action = 'add' AND name IS NOT NULL AND name <> '' GROUP BY name
+), fresh AS (
+  SELECT name, first_request FROM adds WHERE name NOT IN (SELECT name FROM categories)
+)
+SELECT id, name FROM categories
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), 0) FROM categories)
+            + row_number() OVER (ORDER BY first_request) AS BIGINT) AS id, name
+FROM fresh
+"""
+
+REMOVE_CATEGORIES_SQL = """
+WITH removed AS (
+  SELECT id FROM categories
+  WHERE name IN (SELECT name FROM category_requests WHERE action = 'remove')
+)
+SELECT l.id, l.date, l.description, l.value,
+       CASE WHEN l.category_id IN (SELECT id FROM removed) THEN NULL ELSE l.category_id END
+         AS category_id,
+       l.account, l.external_id, l.source_file, l.source_pos, l.label_source
+FROM ledger_entries l
+"""

@@ -130,3 +130,14 @@ def fallback_scores(staged: DataFrame) -> DataFrame:
     return staged.select("source_file", "source_pos",
                          F.lit(FALLBACK_CATEGORY).alias("predicted"),
                          F.lit("default").alias("label_source"))
+
+
+ENCODE_LABELS_SQL = """
+WITH names AS (
+  SELECT DISTINCT c.name AS category
+  FROM ledger_entries l JOIN categories c ON l.category_id = c.id
+  WHERE l.label_source IN ('model', 'manual')
+)
+SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS DOUBLE) AS label
+FROM names ORDER BY category
+"""

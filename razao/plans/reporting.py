@@ -6,10 +6,13 @@ it reads and returns the result DataFrame unevaluated.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
-from razao.operators import audits, balances, insights, listings, reports
+from razao.operators import audits, balances, export, insights, listings, reports
+from razao.session import work_dir
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +141,14 @@ def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
 def category_month_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly total against the previous month."""
     return insights.category_month_change(_ledger(spark, folder), _categories(spark, folder))
+
+
+def export_reports(spark: SparkSession, folder: str, out_dir: str | None = None,
+                   run_ts: dt.datetime | None = None) -> DataFrame:
+    """Write both reports as stamped CSV files and return their rows.
+
+    ``run_ts`` stamps the file names; it defaults to the time of the call.
+    """
+    target = out_dir or work_dir(spark, "reports")
+    when = run_ts or dt.datetime.now(dt.timezone.utc)
+    return export.export_reports(_ledger(spark, folder), _categories(spark, folder), target, when)

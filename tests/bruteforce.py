@@ -95,6 +95,8 @@ DESC_ORDER = ["description", "descricao", "historico", "detalhes"]
 
 
 def parse_date(text):
+    if text is None:
+        return None
     t = strip(text)
     forms = [(r"(\d{1,2})/(\d{1,2})/(\d{4})", (1, 2, 3)), (r"(\d{1,2})/(\d{1,2})/(\d{4})", (2, 1, 3)),
              (r"(\d{4})-(\d{1,2})-(\d{1,2})", (3, 2, 1)), (r"(\d{1,2})-(\d{1,2})-(\d{4})", (1, 2, 3)),
@@ -111,6 +113,8 @@ def parse_date(text):
 
 def parse_amount(text):
     """(value, status) by the decimal-mark rule."""
+    if text is None:
+        return None, None
     s = text.replace("R$", "")
     s = "".join(ch for ch in s if ch not in SPACE)
     if s == "":
@@ -247,3 +251,80 @@ def read_ofx(folder):
                 accepted.append((fid, n, date, desc, value, _tag(block, "FITID"),
                                  files[fid]["account"], acct))
     return accepted, rejects
+
+
+def _cell_text(cell):
+    if cell is None:
+        return None
+    if cell["text_value"] is not None:
+        return cell["text_value"]
+    if cell["number_value"] is not None:
+        return repr(cell["number_value"])
+    return None
+
+
+def read_sheets(folder):
+    """(accepted rows, rejects as (file_id, source_pos, reason)) of the spreadsheets."""
+    from decimal import ROUND_HALF_UP
+
+    files = {f["file_id"]: f for f in table(folder, "statement_files")
+             if ext(f["path"]) in ("xlsx", "xls")}
+    cells, any_cell = {}, set()
+    for c in table(folder, "sheet_cells"):
+        any_cell.add(c["file_id"])
+        if c["file_id"] in files and c["sheet_no"] == 1:
+            cells.setdefault(c["file_id"], {}).setdefault(c["row_no"], {})[c["col_no"]] = c
+    accepted = []
+    rejects = [(fid, 0, "unreadable_file") for fid in files if fid not in any_cell]
+    for fid, rows in cells.items():
+        header = {col: normalize(c["text_value"]) for col, c in rows.get(1, {}).items()
+                  if c["cell_type"] == "text" and c["text_value"] is not None}
+        field = {col: ALIASES.get(n, n) for col, n in header.items()}
+
+        def first_col(pred):
+            found = sorted(c for c in field if pred(c))
+            return found[0] if found else None
+
+        date_col = first_col(lambda c: field[c] == "date")
+        value_col = first_col(lambda c: field[c] == "value")
+        id_col = first_col(lambda c: field[c] == "id")
+        desc_cols = [first_col(lambda c, a=a: header[c] == a) for a in DESC_ORDER]
+        desc_cols = [c for c in desc_cols if c is not None]
+        for row_no in sorted(r for r in rows if r > 1):
+            row = rows[row_no]
+            dc = row.get(date_col) if date_col is not None else None
+            date = None
+            if dc is not None and dc["cell_type"] == "date" and dc["date_value"] is not None:
+                date = dc["date_value"].astimezone(dt.timezone.utc).date()
+            elif dc is not None and dc["cell_type"] == "text":
+                date = parse_date(dc["text_value"])
+            if date is None:
+                rejects.append((fid, row_no, "bad_date"))
+                continue
+            if value_col is None:
+                value = Decimal("0.00")
+            else:
+                vc = row.get(value_col)
+                if vc is None:
+                    value = None
+                elif vc["cell_type"] == "number" and vc["number_value"] is None:
+                    rejects.append((fid, row_no, "bad_amount"))
+                    continue
+                elif vc["cell_type"] == "number":
+                    value = Decimal(repr(vc["number_value"])).quantize(
+                        Decimal("0.01"), rounding=ROUND_HALF_UP)
+                elif vc["cell_type"] == "text":
+                    value, status = parse_amount(vc["text_value"])
+                    if status == "bad":
+                        rejects.append((fid, row_no, "bad_amount"))
+                        continue
+                else:
+                    rejects.append((fid, row_no, "bad_amount"))
+                    continue
+            texts = [strip(_cell_text(row.get(c)) or "") for c in desc_cols]
+            desc = next((t for t in texts if t != ""), "")
+            ext_id = strip(_cell_text(row.get(id_col)) or "") if id_col is not None else None
+            if ext_id is not None:
+                desc = f"{desc} ({ext_id})"
+            accepted.append((fid, row_no, date, desc, value, ext_id, files[fid]["account"]))
+    return accepted, rejects

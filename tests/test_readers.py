@@ -135,3 +135,17 @@ def test_ofx_sgml_and_xml(spark):
     ]
     bad = sorted((r.file_id, r.source_pos, r.reason) for r in ofx.ofx_rejects(files, docs).collect())
     assert bad == [(1, 2, "bad_date"), (1, 3, "bad_amount")]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_sheet_reader_matches_plain_python(spark, request, which):
+    from razao.sources import sheets
+
+    folder = request.getfixturevalue(which)
+    expected_ok, expected_bad = bruteforce.read_sheets(folder)
+    got = ingest.read_excel_statements(spark, folder)
+    assert sorted(_rows(got, PARSED), key=_key) == sorted(expected_ok, key=_key)
+    src = ingest.sources(spark, folder)
+    bad = sheets.sheet_rejects(src.statement_files, src.sheet_cells)
+    assert sorted(_rows(bad, ["file_id", "source_pos", "reason"]), key=_key) == sorted(
+        expected_bad, key=_key)

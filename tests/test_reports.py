@@ -1,8 +1,10 @@
 import pytest
 
 from oracle import assert_matches
-from razao.operators import audits, balances, insights, listings, reports
-from razao.plans import reporting
+from razao.operators import audits, balances, categories, categorizer, export, insights, listings
+from razao.operators import reports
+from razao.plans import ingest, ledger_jobs, reporting
+from razao.sources import statements
 
 CASES = [
     (reporting.monthly_report, reports.MONTHLY_REPORT_SQL, True),
@@ -22,6 +24,15 @@ CASES = [
     (reporting.running_balance, balances.RUNNING_BALANCE_SQL, False),
     (reporting.recurring_payments, insights.RECURRING_PAYMENTS_SQL, False),
     (reporting.category_month_change, insights.CATEGORY_MONTH_CHANGE_SQL, True),
+    (reporting.account_name_variants, audits.ACCOUNT_NAME_VARIANTS_SQL, True),
+    (reporting.frequent_descriptions, audits.FREQUENT_DESCRIPTIONS_SQL, False),
+    (reporting.featurize_descriptions, audits.FEATURIZE_DESCRIPTIONS_SQL, False),
+    (ledger_jobs.encode_labels, categorizer.ENCODE_LABELS_SQL, True),
+    (ledger_jobs.init_ledger, categories.INIT_LEDGER_SQL, False),
+    (ledger_jobs.add_categories, categories.ADD_CATEGORIES_SQL, False),
+    (ledger_jobs.remove_categories, categories.REMOVE_CATEGORIES_SQL, False),
+    (ingest.dedupe_resent_files, statements.DEDUPE_RESENT_FILES_SQL, False),
+    (reporting.export_reports, export.EXPORT_REPORTS_SQL, False),
 ]
 
 
@@ -30,3 +41,26 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), sql, folder, ordered=ordered)
+
+
+def test_export_reports_writes_two_stamped_files(spark, sf_small, scratch):
+    import csv
+    import datetime as dt
+    import os
+
+    out = reporting.export_reports(spark, sf_small, out_dir=scratch,
+                                   run_ts=dt.datetime(2025, 4, 3, 17, 4, 28))
+    rows = out.collect()
+    assert sorted(os.listdir(scratch)) == ["categorias_20250403_170428.csv",
+                                            "mensal_20250403_170428.csv"]
+    with open(os.path.join(scratch, "mensal_20250403_170428.csv"), encoding="utf-8") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == ["Mês", "Qtd Transações", "Total", "Média"]
+    months = [r.key for r in rows if r.report == "mensal"]
+    assert [line[0] for line in lines[1:]] == sorted(months, reverse=True)
+    with open(os.path.join(scratch, "categorias_20250403_170428.csv"), encoding="utf-8") as fh:
+        cat_lines = list(csv.reader(fh))
+    assert cat_lines[0] == ["Categoria", "Qtd Transações", "Total", "Média"]
+    totals = [float(line[2]) for line in cat_lines[1:]]
+    assert totals == sorted(totals)
+    assert len(cat_lines) - 1 == len([r for r in rows if r.report == "categorias"])
