@@ -1,20 +1,16 @@
-"""Running balance per account, computed as a distributed prefix sum.
+"""Running balance per account.
 
 A window partitioned by account would send a whole account to one task, and
-one account can hold a large share of the ledger. Instead the rows are range
-partitioned on (account, date, id), so a busy account spans many balanced
-partitions; each partition sums its own slice, the per-partition totals
-(one row per partition and account, a table bounded by partition count plus
-account count) give every slice its opening offset, and the offsets are
-joined back.
+one account can hold a large share of the ledger, so the balance is a
+distributed prefix sum (see :mod:`razao.operators.prefix`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from razao.session import checkpoint_root
+from razao.operators.prefix import running_total
 
 BALANCE = "decimal(28,2)"
 
@@ -25,35 +21,13 @@ def running_balance(ledger: DataFrame, partitions: int | None = None) -> DataFra
     Accounts are compared exactly and null is its own account. A null amount
     leaves the balance unchanged.
     """
-    spark = ledger.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = ledger.select("id", "account", "date",
                          F.col("value").cast("decimal(18,2)").alias("value"))
-    # The checkpoint pins each row's slice number, so a lost executor
-    # recomputes the same slices and the offsets stay valid.
-    sliced = (rows.repartitionByRange(n, "account", "date", "id")
-              .withColumn("slice", F.spark_partition_id())
-              .checkpoint())
     amount = F.coalesce(F.col("value"), F.lit(0).cast("decimal(18,2)"))
-    within = (Window.partitionBy("slice", "account").orderBy("date", "id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("local", F.sum(amount).over(within))
-    totals = sliced.groupBy("slice", "account").agg(F.sum(amount).alias("slice_total"))
-    before = (Window.partitionBy("account").orderBy("slice")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        F.col("slice").alias("o_slice"), F.col("account").alias("o_account"),
-        F.coalesce(F.sum("slice_total").over(before), F.lit(0)).alias("offset"))
-    joined = local.join(
-        offsets,
-        (local["slice"] == offsets["o_slice"]) & local["account"].eqNullSafe(offsets["o_account"]),
-        "inner",
-    )
-    return joined.select(
-        "id", "account", "date", "value",
-        (F.col("offset") + F.col("local")).cast(BALANCE).alias("balance"),
-    )
+    out = running_total(rows, ["account"], ["date", "id"], amount, "balance",
+                        partitions=partitions)
+    return out.select("id", "account", "date", "value",
+                      F.col("balance").cast(BALANCE).alias("balance"))
 
 
 RUNNING_BALANCE_SQL = """
