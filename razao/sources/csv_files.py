@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from razao.functions.amounts import amount_status, parse_amount_text
 from razao.functions.dates import parse_date_text
-from razao.functions.plan import fence
+from razao.functions.plan import broadcast_if_few, fence
 from razao.functions.encoding import bom_encoding, decode_line, is_valid_utf8_bytes
 from razao.functions.text import (
     DESCRIPTION_ALIASES,
@@ -139,11 +139,14 @@ def csv_data_lines(statement_files: DataFrame, csv_lines: DataFrame) -> DataFram
     Empty lines are skipped. ``well_formed`` tells whether a line has as many
     fields as its header.
     """
-    layouts = header_layouts(file_profiles(statement_files, csv_lines, ("csv",)))
+    layouts = broadcast_if_few(header_layouts(file_profiles(statement_files, csv_lines, ("csv",))),
+                               files_of(statement_files, ("csv",)))
     lines = csv_lines.where(F.col("line_no") > 1)
     joined = lines.join(layouts, "file_id", "inner")
     text = decode_line(F.col("raw"), F.col("encoding"))
-    decoded = joined.withColumn("text", text).where(F.col("text") != "")
+    # Decode once per line: the emptiness test stays above the fence instead
+    # of being pushed, with the decode inlined, into the join condition.
+    decoded = fence(joined.withColumn("text", text).drop("raw")).where(F.col("text") != "")
     fields = split_fields(F.col("text"), F.col("delimiter"))
     with_fields = decoded.withColumn("fields", fields)
     return with_fields.select(
