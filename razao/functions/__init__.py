@@ -1,7 +1,7 @@
 """Column expressions that clean statement text, dates and amounts."""
 
 from razao.functions.amounts import amount_status, parse_amount_text, parse_brazilian_amount
-from razao.functions.dates import month_of, parse_date_text
+from razao.functions.dates import month_of, parse_date_text, transaction_age
 from razao.functions.formatting import statement_line
 from razao.functions.plan import fence
 from razao.functions.text import (
@@ -25,6 +25,7 @@ __all__ = [
     "parse_date_text",
     "repair_double_encoding",
     "statement_line",
+    "transaction_age",
     "strip_space",
     "word_tokens",
 ]

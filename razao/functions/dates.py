@@ -21,23 +21,40 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.try_to_date(iso, "yyyy-MM-dd")
 
 
-def parse_date_text(c: Column | str) -> Column:
+# How each accepted format reads the parts of a text split at "/" and "-":
+# its whole-text pattern and the part numbers of year, month and day.
+_FORMAT_SHAPES = {
+    "d/M/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", (3, 2, 1)),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", (3, 1, 2)),
+    "yyyy-M-d": (r"^\d{4}-\d{1,2}-\d{1,2}$", (1, 2, 3)),
+    "d-M-yyyy": (r"^\d{1,2}-\d{1,2}-\d{4}$", (3, 2, 1)),
+    "yyyy/M/d": (r"^\d{4}/\d{1,2}/\d{1,2}$", (1, 2, 3)),
+}
+
+
+def parse_date_text(c: Column | str, formats: list[str] | None = None) -> Column:
     """Parse statement date text under the accepted formats, else null.
 
-    The trimmed text is split once at ``/`` and ``-``; its shape (which
-    separator, where the four-digit year is) selects the formats that can
-    apply, tried in the accepted order.
+    ``formats`` picks and orders formats from :data:`DATE_FORMATS`. The
+    trimmed text is split once at ``/`` and ``-``; the first format whose
+    pattern matches the whole text and whose parts name a real calendar day
+    gives the date.
     """
     text = strip_space(F.col(c) if isinstance(c, str) else c)
     parts = F.split(text, "[/-]", -1)
-    p1, p2, p3 = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
-    return (
-        F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"),
-               F.coalesce(date_from_parts(p3, p2, p1), date_from_parts(p3, p1, p2)))
-        .when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), date_from_parts(p1, p2, p3))
-        .when(text.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$"), date_from_parts(p3, p2, p1))
-        .when(text.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), date_from_parts(p1, p2, p3))
-    )
+    p = {i: F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3)}
+    options = []
+    for name in formats or DATE_FORMATS:
+        pattern, (y, m, d) = _FORMAT_SHAPES[name]
+        options.append(F.when(text.rlike(pattern), date_from_parts(p[y], p[m], p[d])))
+    return F.coalesce(*options)
+
+
+def transaction_age(date: Column | str, as_of: Column | str) -> Column:
+    """Whole days from the transaction date to ``as_of`` (negative in the future)."""
+    d = F.col(date) if isinstance(date, str) else date
+    a = F.to_date(F.lit(as_of)) if isinstance(as_of, str) else as_of
+    return F.datediff(a, d)
 
 
 def month_of(c: Column | str) -> Column:

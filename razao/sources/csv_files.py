@@ -165,17 +165,20 @@ def _description(fields: Column, positions: Column) -> Column:
     return F.coalesce(first, F.lit(""))
 
 
-def parsed_csv_lines(statement_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+def parsed_csv_lines(statement_files: DataFrame, csv_lines: DataFrame,
+                     decimal_mark: str = "auto", date_formats: list[str] | None = None
+                     ) -> DataFrame:
     """Every non-empty data line with its parse outcome.
 
     ``reason`` is null for an accepted line, else the first of malformed_row,
-    bad_date and bad_amount that applies.
+    bad_date and bad_amount that applies. ``decimal_mark`` and
+    ``date_formats`` choose how amounts and dates are read.
     """
     lines = csv_data_lines(statement_files, csv_lines)
-    date = parse_date_text(F.col("date_raw"))
-    status = amount_status(F.col("value_raw"))
+    date = parse_date_text(F.col("date_raw"), date_formats)
+    status = amount_status(F.col("value_raw"), decimal_mark)
     value = (F.when(F.col("value_pos").isNull(), F.lit(0).cast("decimal(18,2)"))
-             .otherwise(parse_amount_text(F.col("value_raw"))))
+             .otherwise(parse_amount_text(F.col("value_raw"), decimal_mark)))
     external_id = F.when(F.col("id_pos").isNotNull(), strip_space(F.col("id_raw")))
     base = _description(F.col("fields"), F.col("desc_positions"))
     description = F.when(external_id.isNotNull(),
@@ -203,9 +206,11 @@ PARSED_COLUMNS = ["file_id", "source_pos", "date", "description", "value", "exte
                   "account"]
 
 
-def read_csv_statements(statement_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+def read_csv_statements(statement_files: DataFrame, csv_lines: DataFrame,
+                        decimal_mark: str = "auto", date_formats: list[str] | None = None
+                        ) -> DataFrame:
     """Accepted transactions of every CSV statement."""
-    parsed = parsed_csv_lines(statement_files, csv_lines)
+    parsed = parsed_csv_lines(statement_files, csv_lines, decimal_mark, date_formats)
     return parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 

@@ -149,3 +149,22 @@ def test_sheet_reader_matches_plain_python(spark, request, which):
     bad = sheets.sheet_rejects(src.statement_files, src.sheet_cells)
     assert sorted(_rows(bad, ["file_id", "source_pos", "reason"]), key=_key) == sorted(
         expected_bad, key=_key)
+
+
+def test_decimal_mark_options_and_date_order(spark):
+    from decimal import Decimal
+
+    from razao.functions.amounts import parse_amount_text
+    from razao.functions.dates import parse_date_text, transaction_age
+
+    df = spark.createDataFrame([("0.20",), ("1.234,56",), ("1,234.56",)], "raw string")
+    got = {r.raw: (r.a, r.c, r.d) for r in df.select(
+        "raw", parse_amount_text("raw").alias("a"), parse_amount_text("raw", "comma").alias("c"),
+        parse_amount_text("raw", "dot").alias("d")).collect()}
+    assert got["0.20"] == (Decimal("0.20"), Decimal("20.00"), Decimal("0.20"))
+    assert got["1.234,56"] == (Decimal("1234.56"), Decimal("1234.56"), None)
+    assert got["1,234.56"] == (None, None, Decimal("1234.56"))
+    us = spark.createDataFrame([("03/04/2025",)], "raw string").select(
+        parse_date_text("raw", ["M/d/yyyy", "d/M/yyyy"]).alias("d"),
+        transaction_age(F.to_date(F.lit("2025-03-01")), "2025-03-31").alias("age")).first()
+    assert str(us.d) == "2025-03-04" and us.age == 30
