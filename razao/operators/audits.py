@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from razao.functions.dates import month_of
 from razao.functions.formatting import statement_line
-from razao.functions.text import description_key, fold_name, repair_double_encoding
+from razao.functions.text import description_key, fold_name, repair_double_encoding, word_tokens
 from razao.operators.reports import DESCRIPTION_KEY_SQL, STRIP_SQL
 from razao.tables import LABEL_SOURCES
 
@@ -134,8 +134,6 @@ def repair_descriptions(ledger: DataFrame) -> DataFrame:
 
 def description_tokens(ledger: DataFrame, max_tokens: int = 64) -> DataFrame:
     """The word tokens of each description key, at most ``max_tokens``."""
-    from razao.functions.text import word_tokens
-
     return ledger.select("id", word_tokens(description_key("description"), max_tokens)
                          .alias("tokens"))
 
