@@ -89,8 +89,11 @@ class Categorizer:
 
 
 def fit_categorizer(rows: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> Categorizer:
-    """Fit on ``rows`` (tokens and category); refuse fewer than ``min_rows``."""
-    n = rows.count()
+    """Fit on ``rows`` (tokens and category); refuse fewer than ``min_rows``.
+
+    The check takes at most ``min_rows`` rows instead of counting them all.
+    """
+    n = len(rows.select(F.lit(1)).take(min_rows))
     if n < min_rows:
         raise TooFewTrainingRows(f"{n} labelled rows; at least {min_rows} are needed")
     return Categorizer(categorizer_pipeline().fit(rows.select("tokens", "category")))
