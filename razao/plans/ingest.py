@@ -8,7 +8,8 @@ from razao import tables as T
 from razao.operators import imports
 from razao.operators.store import LedgerStore
 from razao.session import work_dir
-from razao.sources import csv_files, ofx, pdf, sheets, statements
+from razao.operators.categories import init_categories
+from razao.sources import csv_files, files, ofx, pdf, sheets, statements
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +119,24 @@ def import_statements(spark: SparkSession, folder: str, store_root: str | None =
     return imports.import_statements(
         sources(spark, folder), _t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES),
         store)
+
+
+def import_statement_folder(spark: SparkSession, folder: str, store_root: str | None = None,
+                            account: str | None = None, statement_year: int | None = None
+                            ) -> DataFrame:
+    """Import the statement files found under ``folder`` into a ledger store.
+
+    Unlike the other jobs, ``folder`` holds the statement files themselves
+    (CSV, TXT, XLSX, XLS, PDF, OFX). Files already imported into the store
+    (same path and modification time) are skipped; the store's manifest,
+    ledger, rejects and summaries grow with each run.
+    """
+    root = store_root or work_dir(spark, "import-folder")
+    store = LedgerStore(spark, f"{root}/ledger")
+    known = store.read("statement_files", "file_id bigint, path string, account string, "
+                       "received_at timestamp, size_bytes bigint, statement_year int")
+    src = files.load_statement_folder(spark, folder, account, statement_year, known)
+    store.append("statement_files", src.statement_files)
+    if not store.exists("categories"):
+        store.write_table("categories", init_categories(spark, None))
+    return imports.import_statements(src, store.transactions(), store.categories(), store)
