@@ -328,3 +328,59 @@ def read_sheets(folder):
                 desc = f"{desc} ({ext_id})"
             accepted.append((fid, row_no, date, desc, value, ext_id, files[fid]["account"]))
     return accepted, rejects
+
+
+def csv_files_profile(folder, formats=("csv", "txt")):
+    """Per text file with lines: (encoding, has_bom, delimiter, header fields, data lines)."""
+    files = {f["file_id"]: f for f in table(folder, "statement_files") if ext(f["path"]) in formats}
+    lines = {}
+    for row in table(folder, "csv_lines"):
+        if row["file_id"] in files:
+            lines.setdefault(row["file_id"], {})[row["line_no"]] = row["raw"]
+    out = {}
+    for fid, flines in lines.items():
+        enc, bom = encoding_of(flines)
+        header = decode(flines.get(1, b""), enc)
+        delim = delimiter_of(header)
+        fields = split(header, delim) if header != "" else [""]
+        data = []
+        for n in sorted(flines):
+            if n == 1:
+                continue
+            text = decode(flines[n], enc)
+            if text != "":
+                data.append(split(text, delim))
+        out[fid] = (enc, bom, delim, fields, data)
+    return out
+
+
+def pdf_balances(folder):
+    """(file_id, opening, closing, extracted, gap) of PDFs with both balance lines."""
+    files = {f["file_id"] for f in table(folder, "statement_files") if ext(f["path"]) == "pdf"}
+    pages = {}
+    for p in table(folder, "pdf_pages"):
+        if p["file_id"] in files and p["text"] is not None and strip(p["text"]) != "":
+            pages.setdefault(p["file_id"], {})[p["page_no"]] = p["text"]
+    amount = r"(-?(?:\d{1,3}(?:\.\d{3})+|\d+),\d{2})(?!\d)"
+    accepted, _ = read_pdf(folder)
+    sums = {}
+    for r in accepted:
+        sums[r[0]] = sums.get(r[0], Decimal("0")) + r[4]
+    out = []
+    for fid, fp in pages.items():
+        opening = closing = None
+        for n in sorted(fp):
+            for line in fp[n].split("\n"):
+                m = re.match(r"SALDO ANTERIOR " + amount, line)
+                if m and opening is None:
+                    opening = m.group(1)
+                m = re.match(r"SALDO FINAL " + amount, line)
+                if m and closing is None:
+                    closing = m.group(1)
+        if opening is None or closing is None:
+            continue
+        o = Decimal(opening.replace(".", "").replace(",", "."))
+        c = Decimal(closing.replace(".", "").replace(",", "."))
+        e = sums.get(fid, Decimal("0.00"))
+        out.append((fid, o, c, e, c - o - e))
+    return out

@@ -168,3 +168,61 @@ def test_decimal_mark_options_and_date_order(spark):
         parse_date_text("raw", ["M/d/yyyy", "d/M/yyyy"]).alias("d"),
         transaction_age(F.to_date(F.lit("2025-03-01")), "2025-03-31").alias("age")).first()
     assert str(us.d) == "2025-03-04" and us.age == 30
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_file_profiles_match_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = bruteforce.csv_files_profile(folder)
+    enc = {r.file_id: (r.encoding, r.has_bom) for r in ingest.detect_encodings(spark, folder).collect()}
+    assert enc == {k: (v[0], v[1]) for k, v in want.items()}
+    dl = {r.file_id: r.delimiter for r in ingest.detect_delimiters(spark, folder).collect()}
+    assert dl == {k: v[2] for k, v in want.items()}
+    csv_only = bruteforce.csv_files_profile(folder, ("csv",))
+    heads = {}
+    for r in ingest.normalize_headers(spark, folder).collect():
+        heads.setdefault(r.file_id, []).append((r.position, r.raw_name, r.normalized, r.field))
+    expect = {k: [(i + 1, f, bruteforce.normalize(f),
+                   bruteforce.ALIASES.get(bruteforce.normalize(f), bruteforce.normalize(f)))
+                  for i, f in enumerate(v[3])] for k, v in csv_only.items()}
+    assert {k: sorted(v) for k, v in heads.items()} == expect
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_distinct_dates_and_amounts_match_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    dates, amounts = set(), set()
+    for enc, bom, delim, fields, data in bruteforce.csv_files_profile(folder, ("csv",)).values():
+        names = [bruteforce.ALIASES.get(bruteforce.normalize(f), bruteforce.normalize(f))
+                 for f in fields]
+        for parts in data:
+            if len(parts) != len(fields):
+                continue
+            if "date" in names:
+                dates.add(parts[names.index("date")])
+            if "value" in names:
+                amounts.add(parts[names.index("value")])
+    got_dates = {r.raw: r.parsed for r in ingest.parse_dates(spark, folder).collect()}
+    assert got_dates == {d: bruteforce.parse_date(d) for d in dates}
+    got_amounts = {r.raw: (r.value, r.status) for r in ingest.parse_amounts(spark, folder).collect()}
+    assert got_amounts == {a: bruteforce.parse_amount(a) for a in amounts}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_pdf_balance_check_matches_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = sorted(tuple(r) for r in ingest.pdf_balance_check(spark, folder).collect())
+    assert got == sorted(bruteforce.pdf_balances(folder))
+
+
+def test_import_preview_is_first_five_per_file(spark, sf_small):
+    rows = []
+    for reader in (bruteforce.read_csv, bruteforce.read_sheets, bruteforce.read_pdf,
+                   bruteforce.read_ofx):
+        rows += [r[:5] for r in reader(sf_small)[0]]
+    per_file = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1])):
+        per_file.setdefault(r[0], []).append(r)
+    want = sorted(r for v in per_file.values() for r in v[:5])
+    got = sorted(tuple(r) for r in ingest.import_preview(spark, sf_small).collect())
+    assert got == want
