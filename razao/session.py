@@ -55,20 +55,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name a folder every executor can reach; the
     jobs refuse to invent one there. In local mode, when it is unset, a fresh
-    folder under the system temp directory is created and registered.
+    folder under the system temp directory becomes the context's checkpoint
+    folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return current[len("file:"):] if current.startswith("file:") else current
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
         root = tempfile.mkdtemp(prefix="razao-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
