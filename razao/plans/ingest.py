@@ -92,6 +92,11 @@ def statement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return statements.statement_rejects(sources(spark, folder))
 
 
+def import_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused units per arrival month, file format and reason."""
+    return statements.rejects_by_reason(sources(spark, folder))
+
+
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and refused counts per received file."""
     return statements.import_summary(sources(spark, folder))

@@ -226,3 +226,23 @@ def test_import_preview_is_first_five_per_file(spark, sf_small):
     want = sorted(r for v in per_file.values() for r in v[:5])
     got = sorted(tuple(r) for r in ingest.import_preview(spark, sf_small).collect())
     assert got == want
+
+
+def test_rejects_by_reason_matches_plain_python(spark, sf_small):
+    files = {f["file_id"]: f for f in bruteforce.table(sf_small, "statement_files")}
+    refused = []
+    refused += [(r[0], r[2]) for r in bruteforce.read_csv(sf_small)[1]]
+    refused += [(r[0], r[2]) for r in bruteforce.read_sheets(sf_small)[1]]
+    refused += [(r[0], r[2]) for r in bruteforce.read_pdf(sf_small)[1]]
+    refused += [(r[0], r[2]) for r in bruteforce.read_ofx(sf_small)[1]]
+    refused += [(fid, "unsupported_format") for fid, f in files.items()
+                if bruteforce.ext(f["path"]) not in ("csv", "xlsx", "xls", "pdf", "ofx")]
+    want = {}
+    for fid, reason in refused:
+        f = files[fid]
+        key = (f["received_at"].strftime("%Y-%m"), bruteforce.ext(f["path"]), reason)
+        units, ids = want.get(key, (0, set()))
+        want[key] = (units + 1, ids | {fid})
+    got = {(r.month, r.format, r.reason): (r.units, r.files)
+           for r in ingest.import_rejects_by_reason(spark, sf_small).collect()}
+    assert got == {k: (u, len(ids)) for k, (u, ids) in want.items()}
