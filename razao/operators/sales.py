@@ -12,9 +12,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEASURE_COLUMNS = ["section", "key", "metric", "value"]
-
-
 def _long(df: DataFrame, section: str, key: str, metrics: list[str]) -> DataFrame:
     """Unpivot ``metrics`` of ``df`` into (section, key, metric, value) rows."""
     stacked = df.select(

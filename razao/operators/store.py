@@ -10,11 +10,9 @@ current by the snapshot name.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from razao.functions.dates import month_of
 from razao.tables import CATEGORIES_SCHEMA, LEDGER_SCHEMA
@@ -72,12 +70,3 @@ class LedgerStore:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
         return path
-
-
-def new_store(spark: SparkSession, parent: str) -> LedgerStore:
-    root = os.path.join(parent, "ledger")
-    return LedgerStore(spark, root)
-
-
-def month_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", month_of(F.col("date")))

@@ -35,7 +35,6 @@ LINES_SCHEMA = "file_id bigint, line_no bigint, raw binary"
 CELLS_SCHEMA = ("file_id bigint, sheet_no int, row_no int, col_no int, cell_type string, "
                 "text_value string, number_value double, date_value timestamp")
 PAGES_SCHEMA = "file_id bigint, page_no int, text string"
-DOCS_SCHEMA = "file_id bigint, body string"
 
 
 def binary_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
