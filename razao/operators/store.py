@@ -62,6 +62,11 @@ class LedgerStore:
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
 
+    def write_ledger_snapshot(self, rows: DataFrame) -> str:
+        """Write ledger rows as a new transactions snapshot, partitioned by month."""
+        return self.write_new("transactions", rows.withColumn("month", month_of("date")),
+                              partition_by="month")
+
     def write_new(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write ``rows`` as a fresh snapshot folder of ``table`` and return its path."""
         path = f"{self.path(table)}-snapshots/{uuid.uuid4().hex}"

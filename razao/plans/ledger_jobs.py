@@ -65,8 +65,7 @@ def remove_categories(spark: SparkSession, folder: str, store_root: str | None =
                                           _t(spark, folder, T.CATEGORIES),
                                           _t(spark, folder, T.CATEGORY_REQUESTS))
     store = _store(spark, "remove-categories", store_root)
-    facts = store.write_new("transactions", ledger.withColumn("month", F.date_format("date", "yyyy-MM")),
-                            partition_by="month")
+    facts = store.write_ledger_snapshot(ledger)
     store.write_new("categories", kept)
     return spark.read.parquet(facts).select(*T.LEDGER_COLUMNS)
 
@@ -80,8 +79,7 @@ def apply_category_requests(spark: SparkSession, folder: str, store_root: str |
     categories_path = store.write_new("categories", final)
     final = spark.read.parquet(categories_path)
     ledger = cats.drop_category_ids(_t(spark, folder, T.LEDGER), final)
-    store.write_new("transactions", ledger.withColumn("month", F.date_format("date", "yyyy-MM")),
-                    partition_by="month")
+    store.write_ledger_snapshot(ledger)
     return final
 
 
@@ -97,8 +95,7 @@ def append_transactions(spark: SparkSession, folder: str, store_root: str | None
                                        _t(spark, folder, T.CATEGORIES))
     store = _store(spark, "append", store_root)
     store.append("categories", new_names)
-    path = store.write_new("transactions", rows.withColumn("month", F.date_format("date", "yyyy-MM")),
-                           partition_by="month")
+    path = store.write_ledger_snapshot(rows)
     return spark.read.parquet(path).select(*T.LEDGER_COLUMNS)
 
 
@@ -109,9 +106,7 @@ def apply_corrections(spark: SparkSession, folder: str, store_root: str | None =
                                       _t(spark, folder, T.CATEGORY_EDITS),
                                       _t(spark, folder, T.CATEGORIES))
     store = _store(spark, "corrections", store_root)
-    path = store.write_new("transactions",
-                           corrected.withColumn("month", F.date_format("date", "yyyy-MM")),
-                           partition_by="month")
+    path = store.write_ledger_snapshot(corrected)
     return spark.read.parquet(path).select(*T.LEDGER_COLUMNS)
 
 
@@ -203,11 +198,9 @@ def correct_and_retrain(spark: SparkSession, folder: str, store_root: str | None
     """Apply corrections, retrain on them and rescore every row not labelled by hand."""
     categories = _t(spark, folder, T.CATEGORIES)
     store = _store(spark, "retrain", store_root)
-    corrected_path = store.write_new(
-        "transactions",
+    corrected_path = store.write_ledger_snapshot(
         led.apply_corrections(_t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORY_EDITS),
-                              categories).withColumn("month", F.date_format("date", "yyyy-MM")),
-        partition_by="month")
+                              categories))
     corrected = spark.read.parquet(corrected_path).select(*T.LEDGER_COLUMNS)
     model = ml.fit_categorizer(ml.training_rows(corrected, categories))
     model.save(f"{store.root}/categorizer")
@@ -222,9 +215,7 @@ def correct_and_retrain(spark: SparkSession, folder: str, store_root: str | None
           else (F.when(~manual, F.lit("model")).otherwise(F.col(c)).alias(c)
                 if c == "label_source" else F.col(c))
           for c in T.LEDGER_COLUMNS])
-    path = store.write_new("transactions",
-                           result.withColumn("month", F.date_format("date", "yyyy-MM")),
-                           partition_by="month")
+    path = store.write_ledger_snapshot(result)
     return spark.read.parquet(path).select("id", "category_id", "label_source")
 
 
