@@ -110,6 +110,7 @@ def test_init_categories(spark):
 
 def test_append_batch(spark, small):
     ledger, categories = small
+    # A staged batch made up for the test.
     staged = spark.createDataFrame(
         [("f1", 2, D(2025, 5, 1), "x", Decimal("1.00"), "Outros", "a", None),
          ("f1", 1, D(2025, 5, 1), "y", None, "outros", "a", None),

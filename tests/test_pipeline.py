@@ -91,6 +91,7 @@ def test_repair_double_encoding_matches_plain_python(spark, odd_dir):
 def test_repair_examples(spark):
     from razao.functions.text import repair_double_encoding
 
+    # Deliberately mis-encoded text, made up for the test.
     cases = {"crÃ©dito": "crédito", "crÃƒÂ©dito": "crédito", "café": "café",
              "Ã": "Ã", "plain": "plain", "Ã§Ã£o €": "ção €"}
     df = spark.createDataFrame([(k,) for k in cases], "t string")

@@ -91,6 +91,7 @@ def test_parse_amounts_cases(spark):
 def test_statement_line_pattern(spark):
     from razao.sources import pdf
 
+    # Statement page text made up for the test.
     files = spark.createDataFrame(
         [(1, "x/extrato.PDF", "a", 2024)],
         "file_id bigint, path string, account string, statement_year int")
@@ -115,6 +116,7 @@ def test_statement_line_pattern(spark):
 def test_ofx_sgml_and_xml(spark):
     from razao.sources import ofx
 
+    # OFX documents made up for the test.
     sgml = ("OFXHEADER:100\n<OFX>\n<STMTRS>\n<BANKACCTFROM>\n<ACCTID>111\n</BANKACCTFROM>\n"
             "<STMTTRN>\n<DTPOSTED>20250103120000[-3:BRT]\n<TRNAMT>-12.5\n<FITID>A1\n"
             "<NAME>\n<MEMO>Padaria\n</STMTTRN>\n</STMTRS>\n<STMTRS>\n<ACCTID>222\n"
