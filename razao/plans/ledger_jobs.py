@@ -91,10 +91,14 @@ def register_new_categories(spark: SparkSession, folder: str) -> DataFrame:
 def append_transactions(spark: SparkSession, folder: str, store_root: str | None = None
                         ) -> DataFrame:
     """Save a staged batch: new category names first, then the facts in one job."""
+    categories = _t(spark, folder, T.CATEGORIES)
     new_names, rows = led.append_batch(_t(spark, folder, T.STAGED), _t(spark, folder, T.LEDGER),
-                                       _t(spark, folder, T.CATEGORIES))
+                                       categories)
     store = _store(spark, "append", store_root)
-    store.append("categories", new_names)
+    if store.exists("categories"):
+        store.append("categories", new_names)
+    else:
+        store.write_table("categories", categories.select("id", "name").unionByName(new_names))
     path = store.write_ledger_snapshot(rows)
     return spark.read.parquet(path).select(*T.LEDGER_COLUMNS)
 
