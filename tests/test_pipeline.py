@@ -183,3 +183,30 @@ def test_category_tables_are_idempotent(spark):
     once = categories.add_categories(base, reqs)
     twice = categories.add_categories(once, reqs)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+
+
+def test_import_resumes_after_a_stop_without_duplicates(spark, sf_small, scratch):
+    from razao.operators import imports
+    from razao.operators.store import LedgerStore
+    from razao.sources import statements as st
+
+    class StopsBeforeSummary(LedgerStore):
+        def append(self, table, rows):
+            if table == "import_summary":
+                raise RuntimeError("stopped")
+            super().append(table, rows)
+
+    src = ingest.sources(spark, sf_small)
+    ledger = spark.read.parquet(f"{sf_small}/ledger_entries.parquet")
+    cats = spark.read.parquet(f"{sf_small}/categories.parquet")
+    root = f"{scratch}/ledger"
+    with pytest.raises(RuntimeError):
+        imports.import_statements(src, ledger, cats, StopsBeforeSummary(spark, root))
+    store = LedgerStore(spark, root)
+    imports.import_statements(src, ledger, cats, store)
+    rows = store.transactions()
+    assert rows.count() == st.accepted_rows(src).count()
+    assert rows.select("file_id", "source_pos").distinct().count() == rows.count()
+    rejects = store.read("rejects")
+    assert rejects.count() == st.statement_rejects(src).count()
+    assert store.read("import_summary").count() == src.statement_files.count()
