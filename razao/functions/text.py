@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # The Unicode White_Space characters, as a regex class that both Java and
 # RE2 understand. Spark's trim() removes only ASCII spaces.
@@ -55,20 +54,36 @@ def word_tokens(key: Column | str, max_tokens: int = 64) -> Column:
     return F.slice(F.coalesce(tokens, F.array().cast("array<string>")), 1, max_tokens)
 
 
-@F.pandas_udf(StringType())
-def nfkd_ascii(names: pd.Series) -> pd.Series:
-    """NFKD-decompose and drop every character outside ASCII.
+@functools.lru_cache(maxsize=1)
+def _ascii_projection() -> tuple[list[str], list[str]]:
+    """Every non-ASCII character whose NFKD form keeps some ASCII, and that ASCII.
 
-    Spark has no Unicode normalisation function; this runs only on header
-    names, a handful per file.
+    Built by rule from the Unicode database: NFKD decomposes character by
+    character, and the combining marks it may reorder are not ASCII, so the
+    ASCII part of a decomposed string is the concatenation of these
+    per-character projections.
     """
-    def one(name):
-        if name is None:
-            return None
-        decomposed = unicodedata.normalize("NFKD", name)
-        return decomposed.encode("ascii", "ignore").decode("ascii")
+    keys, values = [], []
+    for cp in range(0x80, 0x30000):
+        ch = chr(cp)
+        ascii_part = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
+        if ascii_part:
+            keys.append(ch)
+            values.append(ascii_part)
+    return keys, values
 
-    return names.map(one)
+
+def nfkd_ascii(c: Column | str) -> Column:
+    """NFKD-decompose and drop every character outside ASCII, JVM-side.
+
+    Each character is looked up in the projection table; characters without
+    an ASCII projection disappear.
+    """
+    keys, values = _ascii_projection()
+    table = F.map_from_arrays(F.lit(keys), F.lit(values))
+    chars = F.regexp_extract_all(_col(c), F.lit("(?s)."), 0)
+    mapped = F.transform(chars, lambda ch: F.coalesce(F.try_element_at(table, ch), ch))
+    return F.regexp_replace(F.array_join(mapped, ""), r"[^\x{0}-\x{7F}]", "")
 
 
 def normalize_header(c: Column | str) -> Column:
