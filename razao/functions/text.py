@@ -55,35 +55,46 @@ def word_tokens(key: Column | str, max_tokens: int = 64) -> Column:
 
 
 @functools.lru_cache(maxsize=1)
-def _ascii_projection() -> tuple[list[str], list[str]]:
-    """Every non-ASCII character whose NFKD form keeps some ASCII, and that ASCII.
-
-    Built by rule from the Unicode database: NFKD decomposes character by
-    character, and the combining marks it may reorder are not ASCII, so the
-    ASCII part of a decomposed string is the concatenation of these
-    per-character projections.
+def _ascii_projection() -> tuple[str, str, list[str], list[str]]:
+    """The ASCII that NFKD keeps of every non-ASCII character, by rule.
+
+    Built from the Unicode database: NFKD decomposes character by character,
+    and the combining marks it may reorder are not ASCII, so the ASCII part
+    of a decomposed string is the concatenation of per-character parts.
+    Returns the one-to-one part as two ``translate`` strings and the
+    characters that expand to several ASCII characters as two lists.
     """
-    keys, values = [], []
+    single_from, single_to, multi_keys, multi_values = [], [], [], []
     for cp in range(0x80, 0x30000):
         ch = chr(cp)
         ascii_part = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
-        if ascii_part:
-            keys.append(ch)
-            values.append(ascii_part)
-    return keys, values
+        if len(ascii_part) == 1:
+            single_from.append(ch)
+            single_to.append(ascii_part)
+        elif ascii_part:
+            multi_keys.append(ch)
+            multi_values.append(ascii_part)
+    return "".join(single_from), "".join(single_to), multi_keys, multi_values
 
 
 def nfkd_ascii(c: Column | str) -> Column:
     """NFKD-decompose and drop every character outside ASCII, JVM-side.
 
-    Each character is looked up in the projection table; characters without
-    an ASCII projection disappear.
+    Characters that expand to several ASCII characters (ligatures, fractions,
+    roman numerals) are looked up character by character, the one-to-one
+    ones go through ``translate``, and whatever is still outside ASCII has
+    no ASCII part and is dropped.
     """
-    keys, values = _ascii_projection()
-    table = F.map_from_arrays(F.lit(keys), F.lit(values))
-    chars = F.regexp_extract_all(_col(c), F.lit("(?s)."), 0)
-    mapped = F.transform(chars, lambda ch: F.coalesce(F.try_element_at(table, ch), ch))
-    return F.regexp_replace(F.array_join(mapped, ""), r"[^\x{0}-\x{7F}]", "")
+    single_from, single_to, multi_keys, multi_values = _ascii_projection()
+    text = _col(c)
+    expand = F.map_from_arrays(F.lit(multi_keys), F.lit(multi_values))
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    expanded = F.array_join(
+        F.transform(chars, lambda ch: F.coalesce(F.try_element_at(expand, ch), ch)), "")
+    has_multi = text.rlike("[" + "".join(multi_keys) + "]")
+    widened = F.when(has_multi, expanded).otherwise(text)
+    narrowed = F.translate(widened, single_from, single_to)
+    return F.regexp_replace(narrowed, r"[^\x{0}-\x{7F}]", "")
 
 
 def normalize_header(c: Column | str) -> Column:
