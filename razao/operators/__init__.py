@@ -1,0 +1 @@
+"""Reports, listings, audits, ledger changes, the categorizer and sales analytics."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: monthly report, corrections upsert, continuous import."""
