@@ -74,3 +74,26 @@ def test_manual_rows_mostly_agree(fitted):
     manual = model.score(rows.where(F.col("label_source") == "manual"))
     share = manual.agg(F.avg((F.col("predicted") == F.col("category")).cast("double"))).first()[0]
     assert share >= 0.75
+
+
+def test_rescore_gives_equal_keys_equal_ids(spark, sf_medium):
+    from razao.functions.text import description_key
+
+    out = ledger_jobs.rescore_uncategorized(spark, sf_medium)
+    ledger = read_table(spark, sf_medium, "ledger_entries")
+    pending = ledger.where(F.col("category_id").isNull())
+    assert out.count() == pending.count()
+    keyed = out.join(pending.select("id", description_key("description").alias("key")), "id")
+    per_key = keyed.groupBy("key").agg(F.countDistinct("category_id").alias("n"))
+    assert per_key.where(F.col("n") > 1).count() == 0
+    assert out.where(F.col("category_id").isNull()).count() == 0
+
+
+def test_saved_model_scores_every_staged_row(spark, sf_small, scratch):
+    path = os.path.join(scratch, "model")
+    out = ledger_jobs.score_with_saved_model(spark, sf_small, model_path=path)
+    staged = read_table(spark, sf_small, "staged_transactions")
+    rows = out.collect()
+    assert len(rows) == staged.count()
+    labels = set(ml.Categorizer.load(path).labels)
+    assert {r.predicted for r in rows} <= labels and {r.label_source for r in rows} == {"model"}

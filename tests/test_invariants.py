@@ -70,3 +70,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf_medium):
         again = sorted(tuple(r) for r in
                        reports.category_month_report(shuffled, categories).collect())
         assert again == base
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_split_reports_sum_to_their_totals(spark, request, which):
+    folder = request.getfixturevalue(which)
+    ledger = read_table(spark, folder, "ledger_entries")
+    categories = read_table(spark, folder, "categories")
+    monthly = {r.month: (r.txn_count, r.total) for r in reports.monthly_report(ledger).collect()}
+    per_account = {}
+    for r in reports.account_month_report(ledger).collect():
+        n, t = per_account.get(r.month, (0, 0.0))
+        per_account[r.month] = (n + r.txn_count, t + (r.total or 0.0))
+    assert set(per_account) == set(monthly)
+    for m, (n, t) in monthly.items():
+        assert per_account[m][0] == n and per_account[m][1] == pytest.approx(t or 0.0)
+    by_category = {r.category: (r.txn_count, r.total)
+                   for r in reports.category_report(ledger, categories).collect()}
+    summed = {}
+    for r in reports.category_month_report(ledger, categories).collect():
+        n, t = summed.get(r.category, (0, 0.0))
+        summed[r.category] = (n + r.txn_count, t + (r.total or 0.0))
+    assert set(summed) == set(by_category)
+    for c, (n, t) in by_category.items():
+        assert summed[c][0] == n and summed[c][1] == pytest.approx(t or 0.0)
