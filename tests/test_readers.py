@@ -248,3 +248,15 @@ def test_rejects_by_reason_matches_plain_python(spark, sf_small):
     got = {(r.month, r.format, r.reason): (r.units, r.files)
            for r in ingest.import_rejects_by_reason(spark, sf_small).collect()}
     assert got == {k: (u, len(ids)) for k, (u, ids) in want.items()}
+
+
+def test_pdf_numbering_is_the_same_on_the_distributed_path(spark, sf_small, monkeypatch):
+    from razao.sources import pdf
+
+    src = ingest.sources(spark, sf_small)
+    small = sorted(tuple(r) for r in pdf.statement_candidates(
+        src.statement_files, src.pdf_pages).collect())
+    monkeypatch.setattr(pdf, "SMALL_PAGE_TABLE", 0)
+    large = sorted(tuple(r) for r in pdf.statement_candidates(
+        src.statement_files, src.pdf_pages).collect())
+    assert small == large and small
