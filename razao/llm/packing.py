@@ -33,6 +33,7 @@ CAPACITY = 4096
 END_ID = 1
 # Distinct words tokenised in one call.
 CALL_WORDS = 20_000
+MARK = "\0"
 
 # One kind of sequence: how often it occurs, and its (length, pieces) parts.
 Kind = tuple[int, list[tuple[int, int]]]
@@ -175,16 +176,31 @@ def tokenise(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     flat, sizes = [], []
     for start in range(0, len(distinct), CALL_WORDS):
         words = distinct.slice(start, CALL_WORDS).to_pylist()
-        own = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes += map(len, own)
-        flat.append(np.fromiter((i for ids in own for i in ids), np.int32))
-    sizes = np.array(sizes, np.int64)
-    ids = np.concatenate(flat) if flat else np.empty(0, np.int32)
+        own, counts = _word_ids(tokenizer, words)
+        flat.append(own)
+        sizes.append(counts)
+    ids, sizes = (np.concatenate(x or [np.empty(0, np.int64)]) for x in (flat, sizes))
     text = spread(ids, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
     ends = np.concatenate([[0], np.cumsum(sizes[codes])])[offsets[1:]]
     return np.insert(text, ends, END_ID), ends + np.arange(1, len(ends) + 1)
 
 
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, one after another, and how many each has.
+
+    One call on a joined text is faster than a call per word; a mark between
+    the words shows where each ends. Words that hold the mark go one by one.
+    """
+    run = lambda texts: [
+        np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    if any(MARK in w for w in words):
+        own = run(words)
+        return np.concatenate(own), np.array([len(ids) for ids in own], np.int64)
+    mark, ids = run([MARK, "".join(f"{w} {MARK} " for w in words)])
+    between = ids == mark[0]
+    return ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1
+
+
 def _places(rows: np.ndarray):
     """Look up the sequence and offset of each piece from its length and rank."""
     wide = np.int64(1) << 48
