@@ -37,7 +37,8 @@ ROUNDS = 2
 LEAD = 6
 KEY_WORDS = WINDOW - LEAD
 PACKED = "bucket long, docs binary, hashes binary, told binary"
-FOUND = "doc long, hashes binary"
+PACKED_ARROW = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary()),
+                          ("told", pa.binary())])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -77,6 +78,22 @@ def symbol_starts(words: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) ->
     return starts
 
 
+def _in_buckets(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """Pack columns into one row of bytes per bucket of ``keys``, sorted by the first column."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    order = np.lexsort((columns[0], bucket))
+    bucket, columns = bucket[order], [c[order] for c in columns]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
+    for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
+        yield int(bucket[a]), *(c[a:b].tobytes() for c in columns)
+
+
+def _found(docs: np.ndarray, hashes: np.ndarray, buckets: int) -> pd.DataFrame:
+    """What is settled, on its way to the documents: a row per bucket of documents."""
+    rows = [(*row, None) for row in _in_buckets(mix(docs.view(np.uint64)), buckets, docs, hashes)]
+    return pd.DataFrame(rows, columns=PACKED_ARROW.names)
+
+
 def _packed(hashes: np.ndarray, docs: np.ndarray, buckets: int, shared: bool) -> pd.DataFrame:
     """One slice's message to the owners of hash ranges.
 
@@ -95,61 +112,54 @@ def _packed(hashes: np.ndarray, docs: np.ndarray, buckets: int, shared: bool) ->
     if not shared:
         several[first] = False
     told = (sizes > 1) & shared
-    bucket = ((hashes[first] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    rows, cuts = [], np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
-    for a, b in zip(cuts, [*cuts[1:], len(first)]):
-        at = first[a:b]
-        by_doc = np.argsort(docs[at], kind="stable")  # long runs of one id pack well
-        rows.append((int(bucket[a]), docs[at][by_doc].tobytes(), hashes[at][by_doc].tobytes(),
-                     told[a:b][by_doc].tobytes()))
-    for doc, found in _by_doc(docs[several], hashes[several]):
-        rows.append((int(doc) % buckets, np.int64(doc).tobytes(), found, None))
-    return pd.DataFrame(rows, columns=["bucket", "docs", "hashes", "told"])
-
-
-def _by_doc(docs: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    cuts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]) != 0)
-    for a, b in zip(cuts, [*cuts[1:], len(docs)]):
-        yield int(docs[a]), hashes[a:b].tobytes()
+    asked = pd.DataFrame(
+        _in_buckets(hashes[first], buckets, docs[first], hashes[first], told),
+        columns=PACKED_ARROW.names)
+    return pd.concat([asked, _found(docs[several], hashes[several], buckets)])
 
 
-def _owner(shared: bool):
+def _column(frames: list[pd.DataFrame], name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(b"".join(f[name]) for f in frames), kind)
+
+
+def _owner(shared: bool, buckets: int):
     """Answer all messages about the hash ranges of one partition."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = []
+        asked = []
         for frame in frames:
             settled = frame["told"].isna()
-            yield pd.DataFrame({
-                "doc": [int(np.frombuffer(d, np.int64)[0]) for d in frame["docs"][settled]],
-                "hashes": frame["hashes"][settled].to_list()})
-            kept.append(frame[~settled])
-        column = lambda name, kind: np.frombuffer(
-            b"".join(b"".join(f[name]) for f in kept), kind)
-        hashes, docs, told = (
-            column("hashes", np.uint64), column("docs", np.int64), column("told", bool))
-        if not len(hashes):
-            return
+            yield frame[settled]
+            asked.append(frame[~settled])
+        hashes, docs, told = (_column(asked, "hashes", np.uint64), _column(asked, "docs", np.int64),
+                              _column(asked, "told", bool))
         order = np.lexsort((docs, hashes))
         hashes, docs, told = hashes[order], docs[order], told[order]
         first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
         sizes = np.diff(first, append=len(hashes))
-        least = np.repeat(docs[first], sizes)
+        found = docs > np.repeat(docs[first], sizes)
         if shared:
-            most = np.repeat(docs[first + sizes - 1], sizes)
-            found = (least < most) & ~told
-        else:
-            found = docs > least
-        yield pd.DataFrame(_by_doc(docs[found], hashes[found]), columns=["doc", "hashes"])
+            found = np.repeat(docs[first] < docs[first + sizes - 1], sizes) & ~told
+        yield _found(docs[found], hashes[found], buckets)
 
     return run
 
 
-def _exchange(messages: DataFrame, shared: bool) -> DataFrame:
-    """All hashes found for a document: ``doc`` and the list ``hashes``."""
-    found = messages.repartition("bucket").mapInPandas(_owner(shared), FOUND)
-    return found.groupBy("doc").agg(F.collect_list("hashes").alias("hashes"))
+def _gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All hashes found for each document of one partition."""
+    frames = list(frames)
+    docs, hashes = _column(frames, "docs", np.int64), _column(frames, "hashes", np.uint64)
+    order = np.argsort(docs, kind="stable")
+    docs, hashes = docs[order], hashes[order]
+    cuts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]) != 0)
+    yield pd.DataFrame({
+        "doc": docs[cuts],
+        "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)])]})
+
+
+def _exchange(messages: DataFrame, buckets: int, shared: bool) -> DataFrame:
+    """One row for each document with something found: ``doc`` and its ``hashes``."""
+    found = messages.repartition("bucket").mapInPandas(_owner(shared, buckets), PACKED)
+    return found.repartition("bucket").mapInPandas(_gather, "doc long, hashes binary")
 
 
 def _texts(batch: pa.RecordBatch, text: str) -> pa.Array:
@@ -171,9 +181,7 @@ def _symbol_keys(text: str, buckets: int):
             starts = starts[starts + KEY_WORDS <= offsets[1:][owner[starts]]]
             docs = batch.column("doc").to_numpy()[owner[starts]]
             message = _packed(window_hashes(words, KEY_WORDS)[starts], docs, buckets, True)
-            yield pa.RecordBatch.from_pandas(message, pa.schema([
-                ("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary()),
-                ("told", pa.binary())]), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(message, PACKED_ARROW, preserve_index=False)
 
     return run
 
@@ -187,18 +195,16 @@ def _window_keys(text: str, buckets: int):
             starts, keys = symbol_starts(words, owner), window_hashes(words, KEY_WORDS)
             near = np.zeros(len(words) + 1, np.int64)
             bounds = np.searchsorted(starts, offsets)
-            for i, lists in enumerate(batch.column("hashes").to_pylist()):
+            for i, shared in enumerate(batch.column("hashes").to_pylist()):
                 own = starts[bounds[i]:bounds[i + 1]]
-                hit = own[np.isin(keys[own], np.frombuffer(b"".join(lists), np.uint64))]
+                hit = own[np.isin(keys[own], np.frombuffer(shared, np.uint64))]
                 np.add.at(near, np.maximum(hit - LEAD, offsets[i]), 1)
                 np.add.at(near, hit + 1, -1)
             at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
             at = at[at + WINDOW <= offsets[1:][owner[at]]]
             docs = batch.column("doc").to_numpy()[owner[at]]
             message = _packed(window_hashes(words, WINDOW)[at], docs, buckets, False)
-            yield pa.RecordBatch.from_pandas(message, pa.schema([
-                ("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary()),
-                ("told", pa.binary())]), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(message, PACKED_ARROW, preserve_index=False)
 
     return run
 
@@ -219,7 +225,7 @@ def _cut(text: str):
                 totals.append(len(own))
                 if i in place:
                     start, stop = offsets[place[i]], offsets[place[i] + 1]
-                    found = np.frombuffer(b"".join(repeated[i].as_py()), np.uint64)
+                    found = np.frombuffer(repeated[i].as_py(), np.uint64)
                     whole = max(start, stop - WINDOW + 1)
                     at = np.flatnonzero(np.isin(windows[start:whole], found))
                     edges = np.zeros(stop - start + 1, np.int64)
@@ -252,9 +258,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("doc"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    shared = _exchange(rows.mapInArrow(_symbol_keys(text, buckets), PACKED), shared=True)
+    shared = _exchange(rows.mapInArrow(_symbol_keys(text, buckets), PACKED), buckets, shared=True)
     windows = rows.join(shared, "doc").mapInArrow(_window_keys(text, buckets), PACKED)
-    repeated = _exchange(windows, shared=False)
+    repeated = _exchange(windows, buckets, shared=False)
     kind = rows.schema["row"].dataType.simpleString()
     cut = rows.join(repeated, "doc", "left").mapInArrow(
         _cut(text), f"row {kind}, n_words long, n_removed long, kept_text string")
