@@ -19,6 +19,8 @@ from razao.llm.words import SPACE_CLASS, read_parquet
 
 WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words",
+            "n_shouted"]
 
 
 @dataclass(frozen=True)
@@ -156,9 +158,13 @@ def judge_quality(docs: DataFrame, text: str = "text", sample_rows: int = 1000)
     measured = with_measures(docs, text)
     base, style = base_rules(), style_rules()
     ordered = order_rules(docs, text, base + style, sample_rows)
-    base_failed = base[0].rejects | base[1].rejects
-    return measured.withColumns({
-        "base_failed": base_failed, "kept": cascade(ordered).isNull()})
+    # As the output of a generator, the verdict is final: a later filter on it
+    # is not rewritten in terms of the text, which would repeat all the work.
+    verdict = F.struct(
+        *MEASURES, (base[0].rejects | base[1].rejects).alias("base_failed"),
+        cascade(ordered).isNull().alias("kept"))
+    given = [F.col(f"`{c}`") for c in docs.columns if c not in (*MEASURES, "base_failed", "kept")]
+    return measured.select(*given, F.inline_outer(F.array(verdict)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
