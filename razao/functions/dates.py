@@ -60,3 +60,8 @@ def transaction_age(date: Column | str, as_of: Column | str) -> Column:
 def month_of(c: Column | str) -> Column:
     """The ``yyyy-MM`` calendar month of a date."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
+
+
+def in_utc(moment: Column) -> Column:
+    """The timestamp whose date and time in the session's zone are those of ``moment`` in UTC."""
+    return F.to_utc_timestamp(moment, F.current_timezone())

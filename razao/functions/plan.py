@@ -15,20 +15,3 @@ def fence(df: DataFrame) -> DataFrame:
     repeatedly, into a join condition or filter further down.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-# Per-file tables (one row of a few hundred bytes per file) are broadcast
-# only up to this many rows, about 50 MB.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_few(df: DataFrame, bound: DataFrame, limit: int = BROADCAST_ROW_LIMIT
-                     ) -> DataFrame:
-    """Mark ``df`` for broadcast when ``bound`` has at most ``limit`` rows.
-
-    ``bound`` is a cheap table known to have at least as many rows as
-    ``df`` (a manifest for a per-file table), so the check costs one small
-    count. Beyond the limit the planner's shuffle join, with adaptive skew
-    splitting, is used instead.
-    """
-    return F.broadcast(df) if bound.count() <= limit else df

@@ -89,13 +89,15 @@ def replay_category_requests(categories: DataFrame, requests: DataFrame) -> Data
     removed and added again gets a new id. The replay is a fold over the
     request log, a short user action log of fixed size: one aggregation
     gathers the category table and the sorted log as two arrays, and
-    ``aggregate`` folds the log over the table.
+    ``aggregate`` folds the log over the table. ``stored`` tells the categories
+    that were there before from added ones, which may reuse a removed one's id.
     """
     entries = categories.select(
-        F.struct(F.col("id").cast("bigint").alias("id"), F.col("name").alias("name")).alias("cat"),
+        F.struct(F.col("id").cast("bigint").alias("id"), F.col("name").alias("name"),
+                 F.lit(True).alias("stored")).alias("cat"),
         F.lit(None).cast("struct<request_id:bigint,action:string,name:string>").alias("req"))
     logged = requests.select(
-        F.lit(None).cast("struct<id:bigint,name:string>").alias("cat"),
+        F.lit(None).cast("struct<id:bigint,name:string,stored:boolean>").alias("cat"),
         F.struct(F.col("request_id").cast("bigint").alias("request_id"),
                  F.col("action").alias("action"), F.col("name").alias("name")).alias("req"))
     gathered = entries.unionByName(logged).agg(
@@ -107,14 +109,15 @@ def replay_category_requests(categories: DataFrame, requests: DataFrame) -> Data
         present = F.exists(state, lambda c: c["name"] == name)
         next_id = F.coalesce(F.array_max(F.transform(state, lambda c: c["id"])), F.lit(0)) + 1
         added = F.array_append(state, F.struct(next_id.cast("bigint").alias("id"),
-                                               name.alias("name")))
+                                               name.alias("name"),
+                                               F.lit(False).alias("stored")))
         can_add = name.isNotNull() & (name != "") & ~present
         return (F.when((req["action"] == "add") & can_add, added)
                 .when(req["action"] == "remove", F.filter(state, lambda c: c["name"] != name))
                 .otherwise(state))
 
     final = gathered.select(F.aggregate(F.col("log"), F.col("state"), step).alias("state"))
-    return final.select(F.explode("state").alias("c")).select("c.id", "c.name")
+    return final.select(F.explode("state").alias("c")).select("c.id", "c.name", "c.stored")
 
 
 INIT_LEDGER_SQL = "SELECT id, name FROM categories"

@@ -1,11 +1,10 @@
 """Where a ledger's tables live on disk, and how they are appended to.
 
-A store is a folder with one Parquet dataset per table. Transactions are
-partitioned by month so reports filtered on time prune whole folders. Every
-write is one Spark job, so the commit protocol makes all of its files
-visible together or not at all. Tables are never overwritten in place: a
-change writes a new snapshot folder and the store records which one is
-current by the snapshot name.
+A store is a folder with one Parquet dataset per table. Each append to the
+transactions gets a folder of its own, partitioned by month so that reports
+filtered on time prune whole folders. Readers take only the folders that Spark
+marked as complete, so a write that was stopped half-way is never seen. Changes
+to existing rows are written as new snapshot folders.
 """
 
 from __future__ import annotations
@@ -43,17 +42,37 @@ class LedgerStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.path(table))
 
+    def _batches(self) -> list[str]:
+        """The folders of completed appends to the transactions."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path("transactions"))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.listStatus(root) if fs.exists(root) else []
+        return [s.getPath().toString() for s in found
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+    def has_transactions(self) -> bool:
+        return bool(self._batches())
+
     def transactions(self) -> DataFrame:
-        df = self.read("transactions", LEDGER_SCHEMA + ", file_id bigint, month string")
-        return df
+        schema = LEDGER_SCHEMA + ", file_id bigint, month string"
+        batches = self._batches()
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema + ", batch string")
+                .option("basePath", self.path("transactions")).parquet(*batches).drop("batch"))
 
     def categories(self) -> DataFrame:
         return self.read("categories", CATEGORIES_SCHEMA)
 
     def append_transactions(self, rows: DataFrame) -> None:
-        """Append ledger rows, partitioned by month, in one job."""
-        out = rows.withColumn("month", month_of("date"))
-        out.write.mode("append").partitionBy("month").parquet(self.path("transactions"))
+        """Append ledger rows as one batch, which readers see when it is complete."""
+        self._write_by_month(rows, f"{self.path('transactions')}/batch={uuid.uuid4().hex}")
+
+    def _write_by_month(self, rows: DataFrame, path: str) -> None:
+        """Write few, even files per month: small months together, large ones split."""
+        by_month = rows.withColumn("month", month_of("date")).hint("rebalance", "month")
+        by_month.write.partitionBy("month").parquet(path)
 
     def write_table(self, table: str, rows: DataFrame) -> None:
         """Create ``table``; refuses to replace one that exists."""
@@ -64,14 +83,15 @@ class LedgerStore:
 
     def write_ledger_snapshot(self, rows: DataFrame) -> str:
         """Write ledger rows as a new transactions snapshot, partitioned by month."""
-        return self.write_new("transactions", rows.withColumn("month", month_of("date")),
-                              partition_by="month")
+        path = self._snapshot("transactions")
+        self._write_by_month(rows, path)
+        return path
 
-    def write_new(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def write_new(self, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as a fresh snapshot folder of ``table`` and return its path."""
-        path = f"{self.path(table)}-snapshots/{uuid.uuid4().hex}"
-        writer = rows.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        path = self._snapshot(table)
+        rows.write.parquet(path)
         return path
+
+    def _snapshot(self, table: str) -> str:
+        return f"{self.path(table)}-snapshots/{uuid.uuid4().hex}"

@@ -141,7 +141,8 @@ def import_statement_folder(spark: SparkSession, folder: str, store_root: str |
     known = store.read("statement_files", "file_id bigint, path string, account string, "
                        "received_at timestamp, size_bytes bigint, statement_year int")
     src = files.load_statement_folder(spark, folder, account, statement_year, known)
-    store.append("statement_files", src.statement_files)
     if not store.exists("categories"):
         store.write_table("categories", init_categories(spark, None))
-    return imports.import_statements(src, store.transactions(), store.categories(), store)
+    rows = imports.import_statements(src, store.transactions(), store.categories(), store)
+    store.append("statement_files", src.statement_files)  # known only once imported
+    return rows

@@ -47,8 +47,8 @@ def init_ledger(spark: SparkSession, folder: str, store_root: str | None = None)
     store = _store(spark, "init", store_root)
     if not store.exists("categories"):
         store.write_table("categories", cats.init_categories(spark, existing))
-    if not store.exists("transactions"):
-        store.write_table("transactions", spark.createDataFrame([], T.LEDGER_SCHEMA))
+    if not store.has_transactions():
+        store.append_transactions(spark.createDataFrame([], f"{T.LEDGER_SCHEMA}, file_id bigint"))
     return store.categories()
 
 
@@ -76,16 +76,26 @@ def apply_category_requests(spark: SparkSession, folder: str, store_root: str |
     final = cats.replay_category_requests(_t(spark, folder, T.CATEGORIES),
                                           _t(spark, folder, T.CATEGORY_REQUESTS))
     store = _store(spark, "category-requests", store_root)
-    categories_path = store.write_new("categories", final)
-    final = spark.read.parquet(categories_path)
-    ledger = cats.drop_category_ids(_t(spark, folder, T.LEDGER), final)
+    final = spark.read.parquet(store.write_new("categories", final))
+    # An added category may have taken the id of a removed one; its rows are not the new one's.
+    ledger = cats.drop_category_ids(_t(spark, folder, T.LEDGER), final.where("stored"))
     store.write_ledger_snapshot(ledger)
-    return final
+    return final.select("id", "name")
 
 
-def register_new_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Category names a staged batch uses that the table lacks, with new ids."""
-    return led.new_category_names(_t(spark, folder, T.STAGED), _t(spark, folder, T.CATEGORIES))
+def register_new_categories(spark: SparkSession, folder: str, store_root: str | None = None
+                            ) -> DataFrame:
+    """Add the names a staged batch uses that the category table lacks; returns the new rows.
+
+    A store that has no category table yet starts from the folder's.
+    """
+    store = _store(spark, "register-categories", store_root)
+    if not store.exists("categories"):
+        store.write_table("categories", _t(spark, folder, T.CATEGORIES).select("id", "name"))
+    new = led.new_category_names(_t(spark, folder, T.STAGED), store.categories())
+    new = spark.read.parquet(store.write_new("new-categories", new))
+    store.append("categories", new)
+    return new
 
 
 def append_transactions(spark: SparkSession, folder: str, store_root: str | None = None
@@ -116,18 +126,10 @@ def apply_corrections(spark: SparkSession, folder: str, store_root: str | None =
 
 # --- categorizer ----------------------------------------------------------
 
-_MODELS: dict[tuple, ml.Categorizer] = {}
-
-
-def _fitted(spark: SparkSession, folder: str, ledger: DataFrame | None = None,
-            variant: str = "ledger") -> ml.Categorizer:
-    """The categorizer fitted on a folder's ledger, once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), variant)
-    if key not in _MODELS:
-        rows = ml.training_rows(ledger if ledger is not None else _t(spark, folder, T.LEDGER),
-                                _t(spark, folder, T.CATEGORIES))
-        _MODELS[key] = ml.fit_categorizer(rows)
-    return _MODELS[key]
+def _fitted(spark: SparkSession, folder: str) -> ml.Categorizer:
+    """The categorizer fitted on a folder's ledger as it is now."""
+    return ml.fit_categorizer(ml.training_rows(
+        _t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES)))
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,9 +168,14 @@ def score_staged(spark: SparkSession, staged: DataFrame, model_path: str) -> Dat
 
 def score_with_saved_model(spark: SparkSession, folder: str, model_path: str | None = None
                            ) -> DataFrame:
-    """Train and save in this session, then load in a new session and score the batch."""
-    path = model_path or os.path.join(work_dir(spark, "model"), "categorizer")
-    if not _exists(spark, path):
+    """Score the staged batch with the model saved at ``model_path``, in a new session.
+
+    Without a path, a model is trained on the ledger and saved first. A path
+    that holds no model gives every row the fallback category.
+    """
+    path = model_path
+    if path is None:
+        path = os.path.join(work_dir(spark, "model"), "categorizer")
         _fitted(spark, folder).save(path)
     later = spark.newSession()
     return score_staged(later, T.read_table(later, folder, T.STAGED), path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from razao.functions.amounts import amount_status, parse_amount_text
 from razao.functions.dates import parse_date_text
-from razao.functions.plan import broadcast_if_few, fence
+from razao.functions.plan import fence
 from razao.functions.encoding import bom_encoding, decode_line, is_valid_utf8_bytes
 from razao.functions.text import (
     DESCRIPTION_ALIASES,
@@ -26,8 +26,9 @@ from razao.sources.manifest import TEXT_FORMATS, files_of
 
 DELIMITERS = [",", ";", "\t", "|"]
 # Split at a delimiter that is followed by an even number of quotes, that is,
-# one outside any double-quoted span.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# one outside any double-quoted span. Possessive repeats need no stack, however
+# many quotes a line has.
+_OUTSIDE_QUOTES = '(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def file_profiles(statement_files: DataFrame, csv_lines: DataFrame,
@@ -139,8 +140,7 @@ def csv_data_lines(statement_files: DataFrame, csv_lines: DataFrame) -> DataFram
     Empty lines are skipped. ``well_formed`` tells whether a line has as many
     fields as its header.
     """
-    layouts = broadcast_if_few(header_layouts(file_profiles(statement_files, csv_lines, ("csv",))),
-                               files_of(statement_files, ("csv",)))
+    layouts = header_layouts(file_profiles(statement_files, csv_lines, ("csv",)))
     lines = csv_lines.where(F.col("line_no") > 1)
     joined = lines.join(layouts, "file_id", "inner")
     text = decode_line(F.col("raw"), F.col("encoding"))

@@ -59,26 +59,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Small dimension tables: joined (usually broadcast) but never parsed row by
-# row, so they are read as they are.
-DIMENSIONS = frozenset({CATEGORIES, CATEGORY_REQUESTS, STATEMENT_FILES, "nation", "region"})
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None
-               ) -> DataFrame:
-    """Load one table.
-
-    A fact or content table stored in fewer input splits than the session
-    has cores (a small table, or one written as a single huge row group) is
-    spread over all cores with a round-robin shuffle, so the CPU-heavy
-    parsing and scoring downstream runs in parallel. Large, naturally split
-    tables and dimension tables are read as they are.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    if spread is None:
-        spread = name not in DIMENSIONS
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Load one table as it is stored."""
+    return spark.read.parquet(table_path(folder, name))

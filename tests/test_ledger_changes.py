@@ -145,3 +145,42 @@ def test_ids_are_dense_and_ordered(spark):
     assert ids == list(range(100, 1100))
     ordered = sorted(out, key=lambda r: (r.f, r.p))
     assert [r.id for r in ordered] == ids
+
+
+def test_reused_category_id_does_not_take_over_old_rows(spark):
+    base = spark.createDataFrame([(1, "A"), (5, "B")], "id bigint, name string")
+    requests = spark.createDataFrame(
+        [(1, "remove", "B"), (2, "add", "C"), (3, "add", "D"), (4, "remove", "C")],
+        "request_id bigint, action string, name string")
+    final = sorted(tuple(r) for r in cats.replay_category_requests(base, requests).collect())
+    assert final == [(1, "A", True), (3, "D", False)]
+    requests = requests.where("request_id < 2").union(
+        spark.createDataFrame([(2, "add", "C"), (3, "add", "D"), (4, "add", "E"), (5, "add", "F")],
+                              requests.schema))
+    final = {r.id: r.stored for r in cats.replay_category_requests(base, requests).collect()}
+    assert final == {1: True, 2: False, 3: False, 4: False, 5: False}
+
+
+def test_import_after_init_and_a_half_written_batch(spark, sf_small, scratch):
+    import os
+
+    from razao.operators.store import LedgerStore
+    from razao.plans import ingest, ledger_jobs
+
+    ledger_jobs.init_ledger(spark, sf_small, scratch)
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    assert store.transactions().count() == 0
+    rows = ingest.import_statements(spark, sf_small, scratch).count()
+    assert store.transactions().count() == rows > 0
+    batches = [b for b in store._batches() if any(n.startswith("month=") for n in os.listdir(
+        b.removeprefix("file:")))]
+    # A stop before the commit leaves files without the mark of completion.
+    os.remove(os.path.join(batches[0].removeprefix("file:"), "_SUCCESS"))
+    assert store.transactions().count() == 0
+
+
+def test_models_follow_the_ledger_and_a_missing_one_falls_back(spark, sf_small, scratch):
+    from razao.plans import ledger_jobs
+
+    scored = ledger_jobs.score_with_saved_model(spark, sf_small, f"{scratch}/none")
+    assert {r.predicted for r in scored.select("predicted").distinct().collect()} == {"Outros"}

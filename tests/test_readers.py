@@ -250,13 +250,47 @@ def test_rejects_by_reason_matches_plain_python(spark, sf_small):
     assert got == {k: (u, len(ids)) for k, (u, ids) in want.items()}
 
 
-def test_pdf_numbering_is_the_same_on_the_distributed_path(spark, sf_small, monkeypatch):
+FILES = ("file_id long, path string, account string, received_at timestamp, size_bytes long, "
+         "statement_year int")
+
+
+def test_pdf_matches_are_numbered_over_the_pages_of_a_file(spark):
+    # Made-up statement pages, stored out of order.
+    files = spark.createDataFrame([(1, "a.pdf", "x", None, 1, 2024)], FILES)
+    pages = spark.createDataFrame(
+        [(1, 3, "05/01 Pix 5,00"), (1, 1, "01/01 Mercado 1,00\n02/01 Luz 2,00"), (1, 2, None),
+         (1, 4, "31/02 Nada 6,00\n06/01 Agua 7,00")], "file_id long, page_no int, text string")
     from razao.sources import pdf
 
-    src = ingest.sources(spark, sf_small)
-    small = sorted(tuple(r) for r in pdf.statement_candidates(
-        src.statement_files, src.pdf_pages).collect())
-    monkeypatch.setattr(pdf, "SMALL_PAGE_TABLE", 0)
-    large = sorted(tuple(r) for r in pdf.statement_candidates(
-        src.statement_files, src.pdf_pages).collect())
-    assert small == large and small
+    got = sorted((r.source_pos, r.description, r.reason)
+                 for r in pdf.statement_candidates(files, pages).collect())
+    assert got == [(1, "Mercado", None), (2, "Luz", None), (3, "Pix", None),
+                   (4, "Nada", "bad_date"), (5, "Agua", None)]
+
+
+def test_credit_card_ofx_and_a_line_full_of_quotes(spark):
+    # A made-up card statement and a deliberately broken CSV line.
+    from razao.sources import csv_files, ofx
+
+    body = ("<CREDITCARDMSGSRSV1><CCSTMTRS><ACCTID>9<STMTTRN><DTPOSTED>20240105<TRNAMT>-3.50"
+            "<NAME>Livro</STMTTRN></CCSTMTRS></CREDITCARDMSGSRSV1>")
+    files = spark.createDataFrame(
+        [(1, "a.ofx", "x", None, 1, None), (2, "b.csv", "x", None, 1, None)], FILES)
+    docs = spark.createDataFrame([(1, body)], "file_id long, body string")
+    rows = ofx.read_ofx_statements(files, docs).collect()
+    assert [(r.description, str(r.value), r.ofx_account) for r in rows] == [("Livro", "-3.50", "9")]
+    lines = spark.createDataFrame(
+        [(2, 1, b"Data,Valor,Descricao"), (2, 2, b'"' * 40_001 + b",a,b"),
+         (2, 3, b"2024-01-05,1.00,Ok")], "file_id long, line_no long, raw binary")
+    parsed = csv_files.parsed_csv_lines(files, lines).orderBy("source_pos").collect()
+    assert [r.reason for r in parsed] == ["malformed_row", None]
+
+
+def test_spreadsheet_dates_do_not_follow_the_session_zone(spark, sf_small):
+    want = sorted(tuple(r) for r in ingest.read_excel_statements(spark, sf_small).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = sorted(tuple(r) for r in ingest.read_excel_statements(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
