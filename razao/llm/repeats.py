@@ -253,7 +253,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     largest. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.drop("n_words", "n_removed", "kept_text")
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("doc"),
