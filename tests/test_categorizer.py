@@ -91,6 +91,7 @@ def test_rescore_gives_equal_keys_equal_ids(spark, sf_medium):
 
 def test_saved_model_scores_every_staged_row(spark, sf_small, scratch):
     path = os.path.join(scratch, "model")
+    ledger_jobs.train_categorizer(spark, sf_small, model_path=path)
     out = ledger_jobs.score_with_saved_model(spark, sf_small, model_path=path)
     staged = read_table(spark, sf_small, "staged_transactions")
     rows = out.collect()
