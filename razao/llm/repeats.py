@@ -64,6 +64,26 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def key_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the words that follow each position, to 48 bits.
+
+    These only point at places to look closer, so a rare chance match costs a
+    little work and changes no result.
+    """
+    return window_hashes(words, KEY_WORDS) & ~np.uint64(0xFFFF)
+
+
+def packed_bytes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then all second bytes and so on, which compresses far better."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The values that :func:`packed_bytes` wrote."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
 def symbol_starts(words: np.ndarray, owner: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """Where symbols start after some rounds of recompression; ``owner`` never merges with another."""
     names, starts = words, np.arange(len(words))
@@ -85,7 +105,7 @@ def _in_buckets(keys: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterato
     bucket, columns = bucket[order], [c[order] for c in columns]
     cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
     for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
-        yield int(bucket[a]), *(c[a:b].tobytes() for c in columns)
+        yield int(bucket[a]), *(packed_bytes(c[a:b]) for c in columns)
 
 
 def _found(docs: np.ndarray, hashes: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -119,7 +139,8 @@ def _packed(hashes: np.ndarray, docs: np.ndarray, buckets: int, shared: bool) ->
 
 
 def _column(frames: list[pd.DataFrame], name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(b"".join(f[name]) for f in frames), kind)
+    return np.concatenate(
+        [np.empty(0, kind), *(unpacked(data, kind) for f in frames for data in f[name])])
 
 
 def _owner(shared: bool, buckets: int):
@@ -153,7 +174,7 @@ def _gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cuts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]) != 0)
     yield pd.DataFrame({
         "doc": docs[cuts],
-        "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)])]})
+        "hashes": [packed_bytes(hashes[a:b]) for a, b in zip(cuts, [*cuts[1:], len(docs)])]})
 
 
 def _exchange(messages: DataFrame, buckets: int, shared: bool) -> DataFrame:
@@ -180,7 +201,7 @@ def _symbol_keys(text: str, buckets: int):
             starts = symbol_starts(words, owner)
             starts = starts[starts + KEY_WORDS <= offsets[1:][owner[starts]]]
             docs = batch.column("doc").to_numpy()[owner[starts]]
-            message = _packed(window_hashes(words, KEY_WORDS)[starts], docs, buckets, True)
+            message = _packed(key_hashes(words)[starts], docs, buckets, True)
             yield pa.RecordBatch.from_pandas(message, PACKED_ARROW, preserve_index=False)
 
     return run
@@ -192,12 +213,12 @@ def _window_keys(text: str, buckets: int):
         for batch in _sliced(batches, text):
             words, offsets = hashed_words(_texts(batch, text))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-            starts, keys = symbol_starts(words, owner), window_hashes(words, KEY_WORDS)
+            starts, keys = symbol_starts(words, owner), key_hashes(words)
             near = np.zeros(len(words) + 1, np.int64)
             bounds = np.searchsorted(starts, offsets)
             for i, shared in enumerate(batch.column("hashes").to_pylist()):
                 own = starts[bounds[i]:bounds[i + 1]]
-                hit = own[np.isin(keys[own], np.frombuffer(shared, np.uint64))]
+                hit = own[np.isin(keys[own], unpacked(shared, np.uint64))]
                 np.add.at(near, np.maximum(hit - LEAD, offsets[i]), 1)
                 np.add.at(near, hit + 1, -1)
             at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
@@ -225,7 +246,7 @@ def _cut(text: str):
                 totals.append(len(own))
                 if i in place:
                     start, stop = offsets[place[i]], offsets[place[i] + 1]
-                    found = np.frombuffer(repeated[i].as_py(), np.uint64)
+                    found = unpacked(repeated[i].as_py(), np.uint64)
                     whole = max(start, stop - WINDOW + 1)
                     at = np.flatnonzero(np.isin(windows[start:whole], found))
                     edges = np.zeros(stop - start + 1, np.int64)
