@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.operators.ids import assign_ids
-from razao.tables import CATEGORIES_SCHEMA, DEFAULT_CATEGORIES, LEDGER_COLUMNS
+from razao.tables import CATEGORIES_SCHEMA, DEFAULT_CATEGORIES
 
 
 def default_categories(spark: SparkSession) -> DataFrame:
@@ -61,7 +61,7 @@ def drop_category_ids(ledger: DataFrame, kept: DataFrame) -> DataFrame:
     ids = kept.select(F.col("id").alias("_kept_id")).distinct()
     joined = ledger.join(ids, ledger["category_id"] == ids["_kept_id"], "left")
     cols = [F.when(F.col("_kept_id").isNotNull(), F.col("category_id")).cast("bigint")
-            .alias("category_id") if c == "category_id" else F.col(c) for c in LEDGER_COLUMNS]
+            .alias("category_id") if c == "category_id" else F.col(c) for c in ledger.columns]
     return joined.select(*cols)
 
 
@@ -77,7 +77,7 @@ def remove_categories(ledger: DataFrame, categories: DataFrame, requests: DataFr
     removed_ids = removed.select(F.col("id").alias("_removed_id"))
     joined = ledger.join(removed_ids, ledger["category_id"] == removed_ids["_removed_id"], "left")
     cols = [F.when(F.col("_removed_id").isNull(), F.col("category_id")).cast("bigint")
-            .alias("category_id") if c == "category_id" else F.col(c) for c in LEDGER_COLUMNS]
+            .alias("category_id") if c == "category_id" else F.col(c) for c in ledger.columns]
     return joined.select(*cols), kept
 
 

@@ -11,6 +11,8 @@ so a loaded model decodes exactly as it was trained.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
@@ -113,6 +115,16 @@ def predict_ledger(model: Categorizer, ledger: DataFrame) -> DataFrame:
     return model.score(rows).select("id", F.col("predicted").alias("category"))
 
 
+def categorize_with(model: Categorizer) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function that labels imported rows with the model's categories."""
+    def categorize(rows: DataFrame, categories: DataFrame) -> DataFrame:
+        scored = model.score(with_tokens(rows)).drop("key", "tokens")
+        with_ids = category_ids_for(scored, categories, "predicted").drop("predicted")
+        return with_ids.withColumn("label_source", F.lit("model"))
+
+    return categorize
+
+
 def predict_distinct(model: Categorizer, ledger: DataFrame) -> DataFrame:
     """Each distinct description key scored once, with its row count."""
     keys = (ledger.where(F.col("description").isNotNull())

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from razao.operators.ids import assign_ids
 from razao.operators.imports import next_id
-from razao.tables import LEDGER_COLUMNS
 
 
 def winning_edits(edits: DataFrame, categories: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def apply_edits(ledger: DataFrame, winners: DataFrame) -> DataFrame:
                          ledger["id"] == winners["transaction_id"], "left")
     edited = F.col("new_category_id").isNotNull()
     cols = []
-    for c in LEDGER_COLUMNS:
+    for c in ledger.columns:
         if c == "category_id":
             cols.append(F.when(edited, F.col("new_category_id")).otherwise(F.col("category_id"))
                         .cast("bigint").alias(c))

@@ -1,20 +1,31 @@
-"""Where a ledger's tables live on disk, and how they are appended to.
-
-A store is a folder with one Parquet dataset per table. Each append to the
-transactions gets a folder of its own, partitioned by month so that reports
-filtered on time prune whole folders. Readers take only the folders that Spark
-marked as complete, so a write that was stopped half-way is never seen. Changes
-to existing rows are written as new snapshot folders.
+"""Where a ledger's tables live on disk, and how they grow and change.
+
+A store is a folder with one Parquet dataset per table. The categories and the
+transactions have versions: appends add batches to the newest one, and a change
+to existing rows writes the next one whole. Readers take the newest version
+whose first batch is complete and, of it, the batches that Spark marked as
+complete, so a write that was stopped half-way is never seen. Transactions are
+partitioned by month. One writer at a time is assumed; old versions stay.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from razao import tables as T
 from razao.functions.dates import month_of
-from razao.tables import CATEGORIES_SCHEMA, LEDGER_SCHEMA
+from razao.session import work_dir
+
+TRANSACTIONS_SCHEMA = f"{T.LEDGER_SCHEMA}, file_id bigint"
+FIRST = "batch=first"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 class LedgerStore:
@@ -28,70 +39,131 @@ class LedgerStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(conf)
-        return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(
-            self.path(table) + "/_SUCCESS"))
+        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str, schema: str | None = None) -> DataFrame | None:
+        """An unversioned table; without one, an empty table of ``schema`` or None."""
         if not self.exists(table):
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.path(table))
 
-    def _batches(self) -> list[str]:
-        """The folders of completed appends to the transactions."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path("transactions"))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.listStatus(root) if fs.exists(root) else []
-        return [s.getPath().toString() for s in found
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    def append(self, table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path(table))
+
+    def _folders(self, path: str) -> list[str]:
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+    def _versions(self, table: str) -> list[int]:
+        """All versions of a table that were begun, oldest first."""
+        found = (re.fullmatch(r"version=(\d+)", f) for f in self._folders(self.path(table)))
+        return sorted(int(m[1]) for m in found if m)
+
+    def _current(self, table: str) -> str | None:
+        """The folder of the newest complete version."""
+        for version in reversed(self._versions(table)):
+            path = f"{self.path(table)}/version={version}"
+            if path_exists(self.spark, f"{path}/{FIRST}/_SUCCESS"):
+                return path
+        return None
+
+    def _batches(self, table: str = "transactions") -> list[str]:
+        """The folders of the complete batches of the newest version."""
+        current = self._current(table)
+        paths = [f"{current}/{f}" for f in self._folders(current)] if current else []
+        return [p for p in paths if path_exists(self.spark, f"{p}/_SUCCESS")]
+
+    def _rows(self, table: str, schema: str, partitions: str) -> DataFrame:
+        batches = self._batches(table)
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, {partitions}").option(
+            "basePath", self._current(table)).parquet(*batches)
+        return rows.drop(*(p.split()[0] for p in partitions.split(", ")))
 
     def has_transactions(self) -> bool:
-        return bool(self._batches())
+        return self._current("transactions") is not None
+
+    def has_categories(self) -> bool:
+        return self._current("categories") is not None
 
     def transactions(self) -> DataFrame:
-        schema = LEDGER_SCHEMA + ", file_id bigint, month string"
-        batches = self._batches()
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema + ", batch string")
-                .option("basePath", self.path("transactions")).parquet(*batches).drop("batch"))
+        """The ledger rows, with the ``file_id`` of imported ones."""
+        return self._rows("transactions", TRANSACTIONS_SCHEMA, "batch string, month string")
 
     def categories(self) -> DataFrame:
-        return self.read("categories", CATEGORIES_SCHEMA)
+        return self._rows("categories", T.CATEGORIES_SCHEMA, "batch string")
 
-    def append_transactions(self, rows: DataFrame) -> None:
-        """Append ledger rows as one batch, which readers see when it is complete."""
-        self._write_by_month(rows, f"{self.path('transactions')}/batch={uuid.uuid4().hex}")
+    def _next_version(self, table: str) -> str:
+        version = max(self._versions(table), default=0) + 1
+        return f"{self.path(table)}/version={version}/{FIRST}"
 
-    def _write_by_month(self, rows: DataFrame, path: str) -> None:
-        """Write few, even files per month: small months together, large ones split."""
-        by_month = rows.withColumn("month", month_of("date")).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(path)
+    def _next_batch(self, table: str) -> str:
+        current = self._current(table)
+        return f"{current}/batch={uuid.uuid4().hex}" if current else self._next_version(table)
 
-    def write_table(self, table: str, rows: DataFrame) -> None:
-        """Create ``table``; refuses to replace one that exists."""
-        rows.write.mode("errorifexists").parquet(self.path(table))
+    def append_transactions(self, rows: DataFrame) -> DataFrame:
+        """Append ledger rows as one batch; returns them as written."""
+        return self._write_by_month(rows, self._next_batch("transactions"))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(table))
+    def replace_transactions(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole ledger; returns them as written."""
+        return self._write_by_month(rows, self._next_version("transactions"))
+
+    def append_categories(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, self._next_batch("categories"))
 
-    def write_ledger_snapshot(self, rows: DataFrame) -> str:
-        """Write ledger rows as a new transactions snapshot, partitioned by month."""
-        path = self._snapshot("transactions")
-        self._write_by_month(rows, path)
-        return path
+    def replace_categories(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, self._next_version("categories"))
 
-    def write_new(self, table: str, rows: DataFrame) -> str:
-        """Write ``rows`` as a fresh snapshot folder of ``table`` and return its path."""
-        path = self._snapshot(table)
-        rows.write.parquet(path)
-        return path
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.select("id", "name").write.parquet(path)
+        return self.spark.read.schema(T.CATEGORIES_SCHEMA).parquet(path)
 
-    def _snapshot(self, table: str) -> str:
-        return f"{self.path(table)}-snapshots/{uuid.uuid4().hex}"
+    def _write_by_month(self, rows: DataFrame, path: str) -> DataFrame:
+        """Write few, even files per month: small months together, large ones split."""
+        by_month = rows.withColumn("month", month_of("date")).hint("rebalance", "month")
+        by_month.write.partitionBy("month").parquet(path)
+        return self.spark.read.schema(f"{TRANSACTIONS_SCHEMA}, month string").parquet(path).select(
+            *T.LEDGER_COLUMNS)
+
+
+def _own_store(spark: SparkSession, folder: str) -> LedgerStore:
+    return LedgerStore(spark, f"{folder.rstrip('/')}/ledger")
+
+
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of a folder: that of its store if jobs have made one, else the stored table."""
+    store = _own_store(spark, folder)
+    if store.has_transactions():
+        return store.transactions().select(*T.LEDGER_COLUMNS)
+    return T.read_table(spark, folder, T.LEDGER)
+
+
+def read_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories of a folder, found like its ledger."""
+    store = _own_store(spark, folder)
+    return store.categories() if store.has_categories() else T.read_table(
+        spark, folder, T.CATEGORIES)
+
+
+def open_store(spark: SparkSession, folder: str, purpose: str, root: str | None
+               ) -> tuple[LedgerStore, DataFrame, DataFrame]:
+    """The store a job writes to, with the ledger and categories it starts from.
+
+    A store at a given ``root`` is the ledger of all jobs that name it; one
+    without tables first takes over those of ``folder``. Without a root the
+    job's results go to a new store under the session's checkpoint folder.
+    """
+    if root is None:
+        store = _own_store(spark, work_dir(spark, purpose))
+        return store, read_ledger(spark, folder), read_categories(spark, folder)
+    store = _own_store(spark, root)
+    if not store.has_categories():
+        store.replace_categories(read_categories(spark, folder))
+    if not store.has_transactions():
+        store.replace_transactions(read_ledger(spark, folder))
+    return store, store.transactions(), store.categories()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
 from razao.operators import imports
-from razao.operators.store import LedgerStore
+from razao.operators.categorizer import Categorizer, categorize_with
+from razao.operators.store import LedgerStore, open_store, path_exists
 from razao.session import work_dir
 from razao.operators.categories import init_categories
 from razao.sources import csv_files, files, ofx, pdf, sheets, statements
@@ -116,33 +117,35 @@ def import_statements(spark: SparkSession, folder: str, store_root: str | None =
                       ) -> DataFrame:
     """Cold-start import of every received file into a ledger store.
 
-    Without a saved model every row gets the fallback category. The store
-    defaults to a new folder under the session's checkpoint folder.
+    Every row gets the fallback category. The store defaults to a new folder
+    under the session's checkpoint folder.
     """
-    root = store_root or work_dir(spark, "import")
-    store = LedgerStore(spark, f"{root}/ledger")
-    return imports.import_statements(
-        sources(spark, folder), _t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES),
-        store)
+    store, ledger, categories = open_store(spark, folder, "import", store_root)
+    return imports.import_statements(sources(spark, folder), ledger, categories, store)
 
 
 def import_statement_folder(spark: SparkSession, folder: str, store_root: str | None = None,
-                            account: str | None = None, statement_year: int | None = None
-                            ) -> DataFrame:
+                            account: str | None = None, statement_year: int | None = None,
+                            model_path: str | None = None) -> DataFrame:
     """Import the statement files found under ``folder`` into a ledger store.
 
     Unlike the other jobs, ``folder`` holds the statement files themselves
     (CSV, TXT, XLSX, XLS, PDF, OFX). Files already imported into the store
     (same path and modification time) are skipped; the store's manifest,
-    ledger, rejects and summaries grow with each run.
+    ledger, rejects and summaries grow with each run. The model saved at
+    ``model_path`` categorises the rows; without one all get the fallback.
     """
     root = store_root or work_dir(spark, "import-folder")
     store = LedgerStore(spark, f"{root}/ledger")
     known = store.read("statement_files", "file_id bigint, path string, account string, "
                        "received_at timestamp, size_bytes bigint, statement_year int")
     src = files.load_statement_folder(spark, folder, account, statement_year, known)
-    if not store.exists("categories"):
-        store.write_table("categories", init_categories(spark, None))
-    rows = imports.import_statements(src, store.transactions(), store.categories(), store)
+    if not store.has_categories():
+        store.replace_categories(init_categories(spark, None))
+    categorize = imports.default_categorize
+    if model_path and path_exists(spark, model_path):
+        categorize = categorize_with(Categorizer.load(model_path))
+    rows = imports.import_statements(
+        src, store.transactions(), store.categories(), store, categorize)
     store.append("statement_files", src.statement_files)  # known only once imported
     return rows

@@ -18,7 +18,8 @@ from razao.operators import categories as cats
 from razao.operators import categorizer as ml
 from razao.operators import imports
 from razao.operators import ledger as led
-from razao.operators.store import LedgerStore
+from razao.operators.store import (
+    TRANSACTIONS_SCHEMA, LedgerStore, open_store, path_exists, read_categories, read_ledger)
 from razao.plans.ingest import sources
 from razao.session import work_dir
 
@@ -27,101 +28,73 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return T.read_table(spark, folder, name)
 
 
-def _store(spark: SparkSession, purpose: str, store_root: str | None) -> LedgerStore:
-    root = store_root or work_dir(spark, purpose)
-    return LedgerStore(spark, f"{root}/ledger")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # --- category table -------------------------------------------------------
 
 def init_ledger(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Create the store's tables when absent; seed defaults only for a new ledger."""
     path = T.table_path(folder, T.CATEGORIES)
-    existing = spark.read.parquet(path) if _exists(spark, path) else None
-    store = _store(spark, "init", store_root)
-    if not store.exists("categories"):
-        store.write_table("categories", cats.init_categories(spark, existing))
+    existing = spark.read.parquet(path) if path_exists(spark, path) else None
+    store = LedgerStore(spark, f"{store_root or work_dir(spark, 'init')}/ledger")
+    if not store.has_categories():
+        store.replace_categories(cats.init_categories(spark, existing))
     if not store.has_transactions():
-        store.append_transactions(spark.createDataFrame([], f"{T.LEDGER_SCHEMA}, file_id bigint"))
+        store.replace_transactions(spark.createDataFrame([], TRANSACTIONS_SCHEMA))
     return store.categories()
 
 
 def add_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category table after the requested additions."""
-    return cats.add_categories(_t(spark, folder, T.CATEGORIES),
+    return cats.add_categories(read_categories(spark, folder),
                                _t(spark, folder, T.CATEGORY_REQUESTS))
 
 
 def remove_categories(spark: SparkSession, folder: str, store_root: str | None = None
                       ) -> DataFrame:
     """The ledger after the requested removals; facts are written before categories."""
-    ledger, kept = cats.remove_categories(_t(spark, folder, T.LEDGER),
-                                          _t(spark, folder, T.CATEGORIES),
+    store, ledger, categories = open_store(spark, folder, "remove-categories", store_root)
+    ledger, kept = cats.remove_categories(ledger, categories,
                                           _t(spark, folder, T.CATEGORY_REQUESTS))
-    store = _store(spark, "remove-categories", store_root)
-    facts = store.write_ledger_snapshot(ledger)
-    store.write_new("categories", kept)
-    return spark.read.parquet(facts).select(*T.LEDGER_COLUMNS)
+    facts = store.replace_transactions(ledger)
+    store.replace_categories(kept)
+    return facts
 
 
 def apply_category_requests(spark: SparkSession, folder: str, store_root: str | None = None
                             ) -> DataFrame:
     """The category table after replaying the whole request log."""
-    final = cats.replay_category_requests(_t(spark, folder, T.CATEGORIES),
-                                          _t(spark, folder, T.CATEGORY_REQUESTS))
-    store = _store(spark, "category-requests", store_root)
-    final = spark.read.parquet(store.write_new("categories", final))
+    store, ledger, categories = open_store(spark, folder, "category-requests", store_root)
+    final = cats.replay_category_requests(categories, _t(spark, folder, T.CATEGORY_REQUESTS))
     # An added category may have taken the id of a removed one; its rows are not the new one's.
-    ledger = cats.drop_category_ids(_t(spark, folder, T.LEDGER), final.where("stored"))
-    store.write_ledger_snapshot(ledger)
-    return final.select("id", "name")
+    store.replace_transactions(cats.drop_category_ids(ledger, final.where("stored")))
+    return store.replace_categories(final)
 
 
 def register_new_categories(spark: SparkSession, folder: str, store_root: str | None = None
                             ) -> DataFrame:
-    """Add the names a staged batch uses that the category table lacks; returns the new rows.
-
-    A store that has no category table yet starts from the folder's.
-    """
-    store = _store(spark, "register-categories", store_root)
-    if not store.exists("categories"):
-        store.write_table("categories", _t(spark, folder, T.CATEGORIES).select("id", "name"))
-    new = led.new_category_names(_t(spark, folder, T.STAGED), store.categories())
-    new = spark.read.parquet(store.write_new("new-categories", new))
-    store.append("categories", new)
-    return new
+    """Add the names a staged batch uses that the category table lacks; returns the new rows."""
+    store, _, categories = open_store(spark, folder, "register-categories", store_root)
+    if not store.has_categories():
+        store.replace_categories(categories)
+    return store.append_categories(led.new_category_names(_t(spark, folder, T.STAGED), categories))
 
 
 def append_transactions(spark: SparkSession, folder: str, store_root: str | None = None
                         ) -> DataFrame:
     """Save a staged batch: new category names first, then the facts in one job."""
-    categories = _t(spark, folder, T.CATEGORIES)
-    new_names, rows = led.append_batch(_t(spark, folder, T.STAGED), _t(spark, folder, T.LEDGER),
-                                       categories)
-    store = _store(spark, "append", store_root)
-    if store.exists("categories"):
-        store.append("categories", new_names)
-    else:
-        store.write_table("categories", categories.select("id", "name").unionByName(new_names))
-    path = store.write_ledger_snapshot(rows)
-    return spark.read.parquet(path).select(*T.LEDGER_COLUMNS)
+    store, ledger, categories = open_store(spark, folder, "append", store_root)
+    new_names, rows = led.append_batch(_t(spark, folder, T.STAGED), ledger, categories)
+    if not store.has_categories():
+        store.replace_categories(categories)
+    store.append_categories(new_names)
+    return store.append_transactions(rows)
 
 
 def apply_corrections(spark: SparkSession, folder: str, store_root: str | None = None
                       ) -> DataFrame:
-    """The corrected ledger, written as a new snapshot and read back."""
-    corrected = led.apply_corrections(_t(spark, folder, T.LEDGER),
-                                      _t(spark, folder, T.CATEGORY_EDITS),
-                                      _t(spark, folder, T.CATEGORIES))
-    store = _store(spark, "corrections", store_root)
-    path = store.write_ledger_snapshot(corrected)
-    return spark.read.parquet(path).select(*T.LEDGER_COLUMNS)
+    """The corrected ledger, written as a new version and read back."""
+    store, ledger, categories = open_store(spark, folder, "corrections", store_root)
+    return store.replace_transactions(
+        led.apply_corrections(ledger, _t(spark, folder, T.CATEGORY_EDITS), categories))
 
 
 # --- categorizer ----------------------------------------------------------
@@ -129,12 +102,12 @@ def apply_corrections(spark: SparkSession, folder: str, store_root: str | None =
 def _fitted(spark: SparkSession, folder: str) -> ml.Categorizer:
     """The categorizer fitted on a folder's ledger as it is now."""
     return ml.fit_categorizer(ml.training_rows(
-        _t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES)))
+        read_ledger(spark, folder), read_categories(spark, folder)))
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Category names of the trusted training rows with their class index."""
-    return ml.encode_labels(_t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES))
+    return ml.encode_labels(read_ledger(spark, folder), read_categories(spark, folder))
 
 
 def train_categorizer(spark: SparkSession, folder: str, model_path: str | None = None
@@ -142,23 +115,23 @@ def train_categorizer(spark: SparkSession, folder: str, model_path: str | None =
     """Fit on the trusted labels, save the model, and score the training rows."""
     model = _fitted(spark, folder)
     model.save(model_path or os.path.join(work_dir(spark, "model"), "categorizer"))
-    rows = ml.training_rows(_t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES))
+    rows = ml.training_rows(read_ledger(spark, folder), read_categories(spark, folder))
     return model.score(rows).select("id", F.col("category").alias("label"), "predicted")
 
 
 def predict_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every scorable ledger row with its predicted category."""
-    return ml.predict_ledger(_fitted(spark, folder), _t(spark, folder, T.LEDGER))
+    return ml.predict_ledger(_fitted(spark, folder), read_ledger(spark, folder))
 
 
 def predict_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct description key scored once."""
-    return ml.predict_distinct(_fitted(spark, folder), _t(spark, folder, T.LEDGER))
+    return ml.predict_distinct(_fitted(spark, folder), read_ledger(spark, folder))
 
 
 def score_staged(spark: SparkSession, staged: DataFrame, model_path: str) -> DataFrame:
     """Score a staged batch with a saved model, or fall back when there is none."""
-    if not _exists(spark, model_path):
+    if not path_exists(spark, model_path):
         return ml.fallback_scores(staged)
     model = ml.Categorizer.load(model_path)
     scored = model.score(ml.with_tokens(staged.select("source_file", "source_pos", "description")))
@@ -183,7 +156,7 @@ def score_with_saved_model(spark: SparkSession, folder: str, model_path: str | N
 
 def categorizer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy on the held-out fifth of trusted labels (ids divisible by 5)."""
-    rows = ml.training_rows(_t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORIES))
+    rows = ml.training_rows(read_ledger(spark, folder), read_categories(spark, folder))
     held_out = F.col("id") % 5 == 0
     model = ml.fit_categorizer(rows.where(~held_out))
     scored = model.score(rows.where(held_out))
@@ -196,10 +169,10 @@ def categorizer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescore_uncategorized(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted categories for the uncategorised ledger rows."""
-    ledger = _t(spark, folder, T.LEDGER)
+    ledger = read_ledger(spark, folder)
     pending = ledger.where(F.col("category_id").isNull())
     scored = ml.predict_ledger(_fitted(spark, folder), pending)
-    with_ids = ml.category_ids_for(scored, _t(spark, folder, T.CATEGORIES), "category")
+    with_ids = ml.category_ids_for(scored, read_categories(spark, folder), "category")
     return with_ids.select("id", F.col("category_id").cast("bigint"),
                            F.lit("model").alias("label_source"))
 
@@ -207,12 +180,10 @@ def rescore_uncategorized(spark: SparkSession, folder: str) -> DataFrame:
 def correct_and_retrain(spark: SparkSession, folder: str, store_root: str | None = None
                         ) -> DataFrame:
     """Apply corrections, retrain on them and rescore every row not labelled by hand."""
-    categories = _t(spark, folder, T.CATEGORIES)
-    store = _store(spark, "retrain", store_root)
-    corrected_path = store.write_ledger_snapshot(
-        led.apply_corrections(_t(spark, folder, T.LEDGER), _t(spark, folder, T.CATEGORY_EDITS),
-                              categories))
-    corrected = spark.read.parquet(corrected_path).select(*T.LEDGER_COLUMNS)
+    store, ledger, categories = open_store(spark, folder, "retrain", store_root)
+    store.replace_transactions(
+        led.apply_corrections(ledger, _t(spark, folder, T.CATEGORY_EDITS), categories))
+    corrected = store.transactions()
     model = ml.fit_categorizer(ml.training_rows(corrected, categories))
     model.save(f"{store.root}/categorizer")
     manual = F.col("label_source") == "manual"
@@ -225,23 +196,14 @@ def correct_and_retrain(spark: SparkSession, folder: str, store_root: str | None
           .cast("bigint").alias(c) if c == "category_id"
           else (F.when(~manual, F.lit("model")).otherwise(F.col(c)).alias(c)
                 if c == "label_source" else F.col(c))
-          for c in T.LEDGER_COLUMNS])
-    path = store.write_ledger_snapshot(result)
-    return spark.read.parquet(path).select("id", "category_id", "label_source")
+          for c in corrected.columns])
+    return store.replace_transactions(result).select("id", "category_id", "label_source")
 
 
 def categorize_new_imports(spark: SparkSession, folder: str, store_root: str | None = None
                            ) -> DataFrame:
     """Import every received file and categorise it with the ledger-trained model."""
-    model = _fitted(spark, folder)
-    categories = _t(spark, folder, T.CATEGORIES)
-
-    def categorize(rows: DataFrame, cats_df: DataFrame) -> DataFrame:
-        scored = model.score(ml.with_tokens(rows)).drop("key", "tokens")
-        with_ids = ml.category_ids_for(scored, cats_df, "predicted").drop("predicted")
-        return with_ids.withColumn("label_source", F.lit("model"))
-
-    store = _store(spark, "categorized-import", store_root)
-    return imports.import_statements(sources(spark, folder), _t(spark, folder, T.LEDGER),
-                                     categories, store, categorize)
-
+    store, ledger, categories = open_store(spark, folder, "categorized-import", store_root)
+    model = ml.fit_categorizer(ml.training_rows(ledger, categories))
+    return imports.import_statements(sources(spark, folder), ledger, categories, store,
+                                     ml.categorize_with(model))

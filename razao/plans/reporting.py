@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
 from razao.operators import audits, balances, export, insights, listings, reports
+from razao.operators.store import read_categories, read_ledger
 from razao.session import work_dir
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(spark, folder, T.LEDGER)
+    return read_ledger(spark, folder)
 
 
 def _categories(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(spark, folder, T.CATEGORIES)
+    return read_categories(spark, folder)
 
 
 def monthly_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,3 +184,67 @@ def test_models_follow_the_ledger_and_a_missing_one_falls_back(spark, sf_small,
 
     scored = ledger_jobs.score_with_saved_model(spark, sf_small, f"{scratch}/none")
     assert {r.predicted for r in scored.select("predicted").distinct().collect()} == {"Outros"}
+
+
+def test_all_jobs_share_one_ledger(spark, scratch):
+    """Every table is made up for the test."""
+    from razao import tables as T
+    from razao.operators.store import LedgerStore
+    from razao.plans import ledger_jobs, reporting
+
+    books = f"{scratch}/books"
+
+    def put(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(T.table_path(scratch, name))
+
+    day = dt.date(2025, 1, 10)
+    put(T.CATEGORIES, [(1, "Lazer"), (4, "Outros")], T.CATEGORIES_SCHEMA)
+    put(T.STAGED, [("a.csv", 1, day, "cinema", Decimal("-10.00"), "Lazer", "x", None),
+                   ("a.csv", 2, dt.date(2025, 2, 1), "pão", Decimal("-2.50"), "Padaria", "x", None)],
+        "source_file string, source_pos long, date date, description string, "
+        "value decimal(18,2), category string, account string, external_id string")
+    put(T.CATEGORY_EDITS, [(1, 4, 1, None)],
+        "transaction_id long, category_id long, seq long, edited_at timestamp")
+    put(T.CATEGORY_REQUESTS, [(1, "remove", "Padaria", None)],
+        "request_id long, action string, name string, requested_at timestamp")
+
+    ledger_jobs.init_ledger(spark, scratch, books)
+    ledger_jobs.append_transactions(spark, scratch, books)
+    again = ledger_jobs.append_transactions(spark, scratch, books)
+    assert sorted(r.id for r in again.collect()) == [3, 4]
+    ledger_jobs.apply_corrections(spark, scratch, books)
+    names = {r.id: r.name for r in reporting.list_categories(spark, books).collect()}
+    assert names == {1: "Lazer", 4: "Outros", 5: "Padaria"}
+    ledger_jobs.remove_categories(spark, scratch, books)
+
+    store = LedgerStore(spark, f"{books}/ledger")
+    assert {r.id: r.category_id for r in store.transactions().collect()} == {
+        1: 4, 2: None, 3: 1, 4: None}
+    assert {r.name for r in store.categories().collect()} == {"Lazer", "Outros"}
+    report = [tuple(r)[:3] for r in reporting.monthly_report(spark, books).collect()]
+    assert report == [("2025-02", 2, -5), ("2025-01", 2, -20)]
+
+    # A stopped change leaves the ledger as it was.
+    store.transactions().write.parquet(f"{books}/ledger/transactions/version=99/batch=other")
+    assert store.transactions().count() == 4
+
+
+def test_command_line_passes_job_options(monkeypatch):
+    from razao import __main__ as cli
+
+    seen = {}
+
+    class Shown:
+        def show(self, *args, **kwargs):
+            pass
+
+    def job(spark, folder, store_root=None):
+        seen.update(folder=folder, store=store_root)
+        return Shown()
+
+    monkeypatch.setattr(cli, "jobs", lambda: {"job": job})
+    monkeypatch.setattr(cli, "build_session", lambda app_name: None)
+    cli.main(["run", "job", "/in", "--store", "/books"])
+    assert seen == {"folder": "/in", "store": "/books"}
+    with pytest.raises(SystemExit):
+        cli.main(["run", "job", "/in", "--n", "5"])
