@@ -5,8 +5,9 @@ automaton (Song et al., 2021, "Fast WordPiece Tokenization") reads every
 character once instead: where the vocabulary's trie has no way on, a failure
 link leads to the state that remains after the longest pieces so far are
 popped, and the link knows how many those are. Counting needs no pieces at all,
-only these numbers. All distinct words of many texts advance together, one
-character at a time.
+only these numbers. A character that no piece starts with is spelled by one
+token for each of its bytes, if the vocabulary has those. All distinct words of
+many texts advance together, one character at a time.
 """
 
 from __future__ import annotations
@@ -23,18 +24,23 @@ from pyspark.sql import functions as F
 
 from razao.llm.words import coded_words, read_parquet, slices, texts_of
 
+MARK = "▁"  # how pieces write the start of a word
 START, INNER, DEAD = 0, 1, -1  # states: before a word, between its pieces, no way on
 
 
 @dataclass
 class Automaton:
-    """Transitions (``state * width + char``, sorted, with targets), failure links and pops."""
+    """Transitions (``state * width + char``, sorted, with targets), failure links and pops.
+
+    ``spells`` tells whether characters without a piece are spelled in bytes.
+    """
 
     width: int
     keys: np.ndarray
     targets: np.ndarray
     links: np.ndarray
     pops: np.ndarray
+    spells: bool
 
     def step(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """The trie's next states, DEAD where it has none."""
@@ -43,8 +49,20 @@ class Automaton:
         return np.where(self.keys[at] == keys, self.targets[at], DEAD)
 
 
-def build_automaton(first: Iterable[str], inner: Iterable[str]) -> Automaton:
-    """Build the automaton from the pieces that start words and those inside words."""
+def byte_sizes(chars: np.ndarray) -> np.ndarray:
+    """How many bytes each character has in UTF-8."""
+    return 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000)
+
+
+def build_automaton(
+    first: Iterable[str], inner: Iterable[str], spells: bool = False
+) -> Automaton:
+    """Build the automaton from the pieces that start words and those inside words.
+
+    An empty piece in ``first`` is the bare mark of a word's start: it counts
+    as a token, and any inner piece may follow it.
+    """
+    first = set(first)
     children: list[dict[str, int]] = [{}, {}]
     whole = [False, False]
     for root, pieces in ((START, first), (INNER, inner)):
@@ -58,6 +76,8 @@ def build_automaton(first: Iterable[str], inner: Iterable[str]) -> Automaton:
                 state = children[state][char]
             whole[state] = whole[state] or state > INNER
     links, pops = [DEAD] * len(children), [0] * len(children)
+    if "" in first or spells:
+        links[START], pops[START] = INNER, 1 if "" in first else len(MARK.encode())
     queue = [START, INNER]
     for state in queue:  # breadth first: links lead to shorter strings
         for char, child in children[state].items():
@@ -71,10 +91,12 @@ def build_automaton(first: Iterable[str], inner: Iterable[str]) -> Automaton:
                 back = links[back]
             if back != DEAD:
                 links[child], pops[child] = children[back][char], popped
+            elif spells:
+                links[child], pops[child] = INNER, popped + len(char.encode())
     width = max((ord(c) for ways in children for c in ways), default=0) + 2
     ways = sorted((s * width + ord(c), t) for s, own in enumerate(children) for c, t in own.items())
     keys, targets = np.array(ways or [(-1, DEAD)], np.int64).T
-    return Automaton(width, keys, targets, np.array(links), np.array(pops))
+    return Automaton(width, keys, targets, np.array(links), np.array(pops), spells)
 
 
 def count_pieces(automaton: Automaton, words: list[str]) -> np.ndarray:
@@ -95,7 +117,12 @@ def count_pieces(automaton: Automaton, words: list[str]) -> np.ndarray:
         active = np.arange(np.searchsorted(-sizes, -place))
         active = active[states[active] != DEAD]
         while len(active):
-            ahead = automaton.step(states[active], chars[starts[active] + place])
+            read = chars[starts[active] + place]
+            ahead = automaton.step(states[active], read)
+            if automaton.spells:
+                alone = (ahead == DEAD) & (states[active] == INNER)
+                counts[active[alone]] += byte_sizes(read[alone])
+                ahead[alone] = INNER
             moved = ahead != DEAD
             states[active[moved]] = ahead[moved]
             active = fall(active[~moved])
@@ -108,27 +135,32 @@ def count_pieces(automaton: Automaton, words: list[str]) -> np.ndarray:
     return result
 
 
-def word_pieces(model_path: str) -> tuple[list[str], list[str]]:
-    """Pieces of a SentencePiece model that start a word, and those inside words."""
+def word_pieces(model_path: str) -> tuple[list[str], list[str], bool]:
+    """Pieces of a SentencePiece model that start a word, those inside words, and if it has bytes.
+
+    Inside words any piece can stand, as the mark itself may occur in a text.
+    """
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    pieces = [library.id_to_piece(i) for i in range(library.get_piece_size())
+    ids = range(library.get_piece_size())
+    pieces = [library.id_to_piece(i) for i in ids
               if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-    first = [p[1:] for p in pieces if p[0] == "▁" and "▁" not in p[1:] and len(p) > 1]
-    return first, [p for p in pieces if "▁" not in p]
+    return [p[1:] for p in pieces if p[0] == MARK], pieces, any(map(library.is_byte, ids))
 
 
 def count_tokens(
-    docs: DataFrame, first: Iterable[str], inner: Iterable[str], id_col: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, first: Iterable[str], inner: Iterable[str], spells: bool = False,
+    id_col: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """Count the words and word-piece tokens of each text.
 
-    Words are split at ASCII white space; a word that the pieces cannot spell
-    is one unknown token. Returns one row per row of ``docs``: the id,
-    ``n_words`` and ``n_tokens``. Null and empty texts have none. Other
-    columns are not read; an empty table gives an empty result.
+    Words are split at ASCII white space. A character without a piece counts
+    its bytes if ``spells`` is set; otherwise its word is one unknown token. An
+    empty piece in ``first`` lets words start with inner pieces. Returns one
+    row per row of ``docs``: the id, ``n_words`` and ``n_tokens``. Null and
+    empty texts have none. Other columns are not read; an empty table gives an
+    empty result.
     """
-    automaton = build_automaton(first, inner)
+    automaton = build_automaton(first, inner, spells)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
