@@ -8,7 +8,8 @@ paragraphs apart, list items with marks, table cells in aligned columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,9 +32,11 @@ ENDS = {
 } | {tag: {"p"} for tag in (APART | LINES) - {
     "li", "dt", "dd", "option", "tr", "body", "html", "legend", "summary"}}
 SCOPE = {"ul", "ol", "dl", "table", "select", "td", "th"}
+# Any other start tag, like text, ends an open head: authors may leave out its end and the body.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HIDDEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 BLANK = re.compile(r"[ \t\n\r\f]+")
-# Elements nested deeper become siblings; browsers have such a limit too.
+# What deeper elements hold stands beside them; browsers have such a limit too.
 MAX_DEPTH = 200
 # Columns are padded up to this width; longer cells just push the next one on.
 MAX_PAD = 40
@@ -50,33 +53,50 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
+        self.places = defaultdict(list)  # where in ``open`` the elements of each tag are
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of these kinds, 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.open) > place:
+            closed = self.open.pop()
+            self.places[closed.tag].pop()
+            if closed.children is self.open[-1].children:  # too deep: set off what follows
+                closed.children.append(Element(closed.tag))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         ends = ENDS.get(tag, ())
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in ends:
-                del self.open[i:]
-            elif self.open[i].tag in SCOPE:
-                break
+        while (place := self._last(ends)) and place >= self._last(SCOPE):
+            self._close(place)
         given = dict(attrs)
         element = Element(tag, tag in UNSEEN or "hidden" in given or bool(
             HIDDEN.search(given.get("style") or "")))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(element)
+        beside = self.open[-1].children
+        beside.append(element)
+        if tag in VOID:
+            return
+        if len(self.open) >= MAX_DEPTH and not element.hidden:
+            element = Element(tag)
+            element.children = beside
+        self.places[tag].append(len(self.open))
+        self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes void elements only
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr"):
-                return
+        place = self._last([tag])
+        if place and (tag in ("table", "tr") or place >= self._last(("td", "th", "table"))):
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and BLANK.sub("", data):
+            self._close(len(self.open) - 1)
         if data:
             self.open[-1].children.append(data)
 
