@@ -112,7 +112,8 @@ class Page:
 
     def write(self, text: str) -> None:
         if self.parts and self.breaks:
-            self.parts.append("\n" * self.breaks)
+            # A line break that ends preformatted text is the first of them.
+            self.parts.append("\n" * (self.breaks - self.parts[-1].endswith("\n")))
         elif self.parts and self.space:
             self.parts.append(" ")
         self.parts.append(text)
@@ -131,15 +132,18 @@ def _render(element: Element, page: Page, verbatim: bool = False) -> None:
     number = 0
     for child in element.children:
         if isinstance(child, str):
-            if verbatim and child.strip("\n"):
-                page.write(child.strip("\n"))
-            elif not verbatim:
+            if verbatim:
+                page.write(child)
+            else:
                 page.text(child)
             continue
         if child.hidden:
             continue
         inner_list = element.tag == "li" and child.tag in ("ul", "ol")
         gap = 1 if inner_list or child.tag in LINES else 2 if child.tag in APART else 0
+        if child.tag == "br" and verbatim:
+            page.write("\n")
+            continue
         if child.tag == "br":
             page.feed(page.breaks + 1 if page.breaks < 2 else 2)
             continue
@@ -148,21 +152,25 @@ def _render(element: Element, page: Page, verbatim: bool = False) -> None:
         if child.tag == "li":
             number += 1
             mark = f"{number}. " if element.tag == "ol" else "- "
-            if item := _block(child):
+            if item := _block(child, verbatim):
                 page.write(mark + re.sub(r"\n(?!\n)", "\n" + " " * len(mark), item))
         elif child.tag == "table":
             if table := _table(child):
                 page.write(table)
+        elif child.tag == "pre":
+            if block := _block(child, True):
+                page.write(block)
         else:
-            _render(child, page, verbatim or child.tag == "pre")
+            _render(child, page, verbatim)
         if gap:
             page.feed(gap)
 
 
-def _block(element: Element) -> str:
+def _block(element: Element, verbatim: bool = False) -> str:
     page = Page()
-    _render(element, page)
-    return "".join(page.parts)
+    _render(element, page, verbatim)
+    text = "".join(page.parts)
+    return text.strip("\n") if verbatim else text
 
 
 def _table(table: Element) -> str:
@@ -205,7 +213,7 @@ def _wrap_text(child: Element | str) -> Element:
 def visible_text(html: str) -> str:
     """All text that a browser would show of ``html``, one block per line."""
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
     builder.close()
     return _block(builder.open[0])
 
