@@ -25,16 +25,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judge_quality(docs).filter("kept").select(docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Give each row a ``row_key`` of its own, as ids may repeat or be null.
+
+    The keys depend on how tasks read the rows, so they are fixed by writing them.
+    """
+    path = os.path.join(work_dir(spark, "corpus"), "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with equal text."""
-    dropped = find_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group with equal text."""
+    rows = with_row_keys(spark, docs)
+    dropped = find_copies(rows, "row_key", order_col="doc_id").filter("not kept").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest id of each near-duplicate group."""
+    rows = with_row_keys(spark, docs)
+    dropped = near_duplicates(rows, "row_key", order_col="doc_id").filter(
+        "row_key <> component_id").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,11 +107,14 @@ def _sha(column: str) -> Column:
     return F.coalesce(F.sha2(column, 256), F.lit(""))
 
 
-def find_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def find_copies(
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", order_col: str | None = None
+) -> DataFrame:
     """Group the rows of ``docs`` whose texts are equal but for white space.
 
     Returns one row per row of ``docs``: the id, ``keep_id`` (the id of the
-    row that stays: the longest original text, then the smallest id),
+    row that stays: the longest original text, then the smallest ``order_col``,
+    nulls last, then the smallest id; without ``order_col`` the id alone),
     ``group_size``, ``kept`` and ``text_sha256`` of the text without white
     space. Null texts count as empty, and empty texts are copies of each
     other. Rows that repeat an id with the same text count in ``group_size``
@@ -123,9 +126,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owner_bits = max(1, math.ceil(math.log2(owners)))
     source = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+        F.col(id_col).alias("id"), F.col(order_col or id_col).alias("order"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = source.select(
-        "id", F.length("text").alias("n_chars"),
+        "id", "order", F.length("text").alias("n_chars"),
         F.regexp_replace("text", SPACE_CLASS + "+", "").alias("packed"))
     # The partition number is part of the protocol, so it is fixed before use.
     rows = texts.select(
@@ -142,10 +146,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
     alike = (
         texts.withColumn("fingerprint", F.xxhash64("packed")).join(suspects, "fingerprint")
-        .groupBy("packed", "n_chars").agg(F.min("id").alias("id"), F.count("*").alias("n"))
         .groupBy("packed").agg(
-            F.max(F.struct("n_chars", (-F.col("id")).alias("order"), "id")).id.alias("keep"),
-            F.sum("n").alias("size"))
+            F.min(F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("order").alias("last"),
+                           "order", "id")).id.alias("keep"),
+            F.count("*").alias("size"))
         .filter("size > 1").select(_sha("packed").alias("sha"), "keep", "size"))
     keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep"))
     return rows.join(alike, "sha", "left").select(

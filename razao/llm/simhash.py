@@ -65,7 +65,8 @@ def _fingerprints(shingle_words: int):
                 [fingerprint(t, shingle_words) for t in texts_of(batch, "text").to_pylist()],
                 np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(prints.view(np.int64))], ["id", "print"])
+                [batch.column("id"), batch.column("order"), pa.array(prints.view(np.int64))],
+                ["id", "order", "print"])
 
     return run
 
@@ -174,23 +175,28 @@ def near_duplicates(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
+    order_col: str | None = None,
 ) -> DataFrame:
     """Group rows whose SimHash fingerprints are connected by steps of few bits.
 
     Returns one row per row of ``docs``: the id, ``fingerprint`` (16 hex
-    digits) and ``component_id``, the smallest id in reach, its own included.
+    digits) and ``component_id``, the smallest id in reach, its own included;
+    with ``order_col`` the id of the row where that is smallest, nulls last.
     Texts without words, null ones too, have fingerprint zero and link like
     any other. Null ids take part but never name a component unless it has no
     other id. Other columns are not read; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        _fingerprints(shingle_words), "id long, print long").checkpoint()
-    prints = rows.groupBy("print").agg(F.min("id").alias("first")).checkpoint()
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.col(order_col or id_col).cast("long").alias("order"),
+        F.col(text).alias("text")).mapInArrow(
+            _fingerprints(shingle_words), "id long, order long, print long").checkpoint()
+    prints = rows.groupBy("print").agg(F.min(
+        F.struct(F.isnull("order").alias("last"), "order", "id")).alias("first")).checkpoint()
     groups = connected_components(similar_prints(prints.select("print"), max_bits))
     labelled = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
+    smallest = labelled.groupBy("component").agg(F.min("first").id.alias("component_id"))
     named = labelled.join(smallest, "component").select("print", "component_id")
     return rows.join(named, "print").select(
         F.col("id").alias(id_col),
