@@ -24,55 +24,52 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from razao.llm.words import coded_words, read_parquet, slices, spread, texts_of
+from razao.llm.word_ids import SLICE_BYTES, word_ids
+from razao.llm.words import read_parquet, slices, texts_of
 from razao.session import checkpoint_root
 
 CAPACITY = 4096
 END_ID = 1
-# Distinct words tokenised in one call.
-CALL_WORDS = 20_000
-MARK = "\0"
 
 # One kind of sequence: how often it occurs, and its (length, pieces) parts.
 Kind = tuple[int, list[tuple[int, int]]]
 
 
 def fix_dominant(counts: np.ndarray) -> tuple[list[Kind], np.ndarray]:
-    """Fix the sets that dominate all others with the largest piece left.
+    """Fix the sets that dominate all others with the same piece, large pieces first.
 
     ``counts[n]`` is the number of pieces of length n; the last length is the
-    capacity. With the largest piece i and r tokens left beside it, the set
-    {i, j} of i and the longest j that fits dominates when j fills r, when no
-    two pieces fit into r, or when no third one fits and no pair beats j.
-    Returns the fixed sequences and the counts of what is left.
+    capacity. With a piece i and r tokens left beside it, the set {i, j} of i
+    and the longest j that fits dominates when j fills r, when no two pieces fit
+    into r, or when no third one fits and no pair beats j. A piece without such
+    a set stays for later; the next one is tried. Returns the fixed sequences
+    and the counts of what is left.
     """
     counts, fixed, capacity = counts.copy(), [], len(counts) - 1
-    lengths = np.flatnonzero(counts)
-    while len(lengths):
-        large, smallest = int(lengths[-1]), int(lengths[0])
-        room = capacity - large
-        fits = lengths[:np.searchsorted(lengths, room, side="right")]
-        if len(fits) and fits[-1] == large and counts[large] < 2:
-            fits = fits[:-1]
-        if not len(fits):
-            fixed.append((int(counts[large]), [(large, 1)]))
-            counts[large] = 0
-        else:
+    for piece in np.flatnonzero(counts)[::-1].tolist():
+        while counts[piece]:
+            lengths = np.flatnonzero(counts)
+            smallest, room = int(lengths[0]), capacity - piece
+            fits = lengths[:np.searchsorted(lengths, room, side="right")]
+            if len(fits) and fits[-1] == piece and counts[piece] < 2:
+                fits = fits[:-1]
+            if not len(fits):
+                fixed.append((int(counts[piece]), [(piece, 1)]))
+                counts[piece] = 0
+                break
             other = int(fits[-1])
             if other < room and 2 * smallest <= room and not (
                     3 * smallest > room and _best_pair(fits, room) <= other):
                 break
-            if other == large:
-                times = int(counts[large]) // 2
-                fixed.append((times, [(large, 2)]))
+            if other == piece:
+                times = int(counts[piece]) // 2
+                fixed.append((times, [(piece, 2)]))
+                counts[piece] -= 2 * times
             else:
-                times = int(min(counts[large], counts[other]))
-                fixed.append((times, [(large, 1), (other, 1)]))
-                counts[other] -= times
-            counts[large] -= times * (1 + (other == large))
-        lengths = lengths[counts[lengths] > 0]
+                times = int(min(counts[piece], counts[other]))
+                fixed.append((times, [(piece, 1), (other, 1)]))
+                counts[[piece, other]] -= times
     return fixed, counts
 
 
@@ -136,12 +133,11 @@ def plan(counts: np.ndarray) -> np.ndarray:
 def _pieces(definition: str, capacity: int):
     """Tokenise texts and cut them into pieces, ranked by length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(definition)
+        store = word_ids(definition)
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, "text"):
-            ids, ends = tokenise(tokenizer, texts_of(batch, "text"))
+        for batch in slices(batches, "text", SLICE_BYTES):
+            ids, ends = store.encode(texts_of(batch, "text"), END_ID)
             begins = np.concatenate([[0], ends[:-1]])
             number = -(-(ends - begins) // capacity)
             row = np.repeat(np.arange(len(ends)), number)
@@ -166,41 +162,6 @@ def _pieces(definition: str, capacity: int):
     return run
 
 
-def tokenise(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each with the end id after it, and where each text ends.
-
-    The tokenizer drops white space and never joins words across it, so each
-    distinct word is tokenised once.
-    """
-    codes, offsets, distinct = coded_words(texts)
-    flat, sizes = [], []
-    for start in range(0, len(distinct), CALL_WORDS):
-        words = distinct.slice(start, CALL_WORDS).to_pylist()
-        own, counts = _word_ids(tokenizer, words)
-        flat.append(own)
-        sizes.append(counts)
-    ids, sizes = (np.concatenate(x or [np.empty(0, np.int64)]) for x in (flat, sizes))
-    text = spread(ids, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
-    ends = np.concatenate([[0], np.cumsum(sizes[codes])])[offsets[1:]]
-    return np.insert(text, ends, END_ID), ends + np.arange(1, len(ends) + 1)
-
-
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words, one after another, and how many each has.
-
-    One call on a joined text is faster than a call per word; a mark between
-    the words shows where each ends. Words that hold the mark go one by one.
-    """
-    run = lambda texts: [
-        np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    if any(MARK in w for w in words):
-        own = run(words)
-        return np.concatenate(own), np.array([len(ids) for ids in own], np.int64)
-    mark, ids = run([MARK, "".join(f"{w} {MARK} " for w in words)])
-    between = ids == mark[0]
-    return ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1
-
-
 def _places(rows: np.ndarray):
     """Look up the sequence and offset of each piece from its length and rank."""
     wide = np.int64(1) << 48
