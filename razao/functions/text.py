@@ -43,6 +43,11 @@ def description_key(c: Column | str) -> Column:
     return strip_space(F.regexp_replace(lowered, _ID_SUFFIX, ""))
 
 
+def without_id(c: Column | str) -> Column:
+    """A description without its final ``" (...)"`` suffix, otherwise as written."""
+    return strip_space(F.regexp_replace(strip_space(c), _ID_SUFFIX, ""))
+
+
 def fold_name(c: Column | str) -> Column:
     """Account names compared without case or surrounding spaces."""
     return F.lower(strip_space(c))

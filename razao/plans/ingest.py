@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
-from razao.operators import imports
+from razao.operators import imports, reconcile
 from razao.operators.categorizer import Categorizer, categorize_with
-from razao.operators.store import LedgerStore, open_store, path_exists
+from razao.operators.store import LedgerStore, open_store, path_exists, read_ledger
 from razao.session import work_dir
 from razao.operators.categories import init_categories
 from razao.sources import csv_files, files, ofx, pdf, sheets, statements
@@ -113,6 +115,23 @@ def dedupe_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     return statements.dedupe_resent_files(sources(spark, folder))
 
 
+def reconcile_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which statement rows the ledger holds, and which ledger rows no statement backs.
+
+    Files sent again count once, by their first arrival.
+    """
+    src = sources(spark, folder)
+    copies = statements.dedupe_resent_files(src).select("file_id")
+    first = replace(src, statement_files=src.statement_files.join(copies, "file_id", "left_anti"))
+    return reconcile.reconcile(statements.accepted_rows(first), read_ledger(spark, folder))
+
+
+def account_statement_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which an account has ledger rows but no statement file, or the reverse."""
+    return reconcile.statement_gaps(statements.accepted_rows(sources(spark, folder)),
+                                    read_ledger(spark, folder))
+
+
 def import_statements(spark: SparkSession, folder: str, store_root: str | None = None
                       ) -> DataFrame:
     """Cold-start import of every received file into a ledger store.

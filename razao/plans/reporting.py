@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
-from razao.operators import audits, balances, export, insights, listings, reports
+from razao.operators import audits, balances, export, insights, listings, merchants, reports
 from razao.operators.store import read_categories, read_ledger
 from razao.session import work_dir
 
@@ -139,6 +139,11 @@ def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
     return insights.recurring_payments(_ledger(spark, folder))
 
 
+def merchant_spending(spark: SparkSession, folder: str) -> DataFrame:
+    """Money spent at and received from each merchant, however its name is written."""
+    return merchants.merchant_spending(_ledger(spark, folder))
+
+
 def category_month_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly total against the previous month."""
     return insights.category_month_change(_ledger(spark, folder), _categories(spark, folder))
