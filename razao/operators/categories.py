@@ -113,7 +113,8 @@ def replay_category_requests(categories: DataFrame, requests: DataFrame) -> Data
                                                F.lit(False).alias("stored")))
         can_add = name.isNotNull() & (name != "") & ~present
         return (F.when((req["action"] == "add") & can_add, added)
-                .when(req["action"] == "remove", F.filter(state, lambda c: c["name"] != name))
+                .when(req["action"] == "remove", F.filter(
+                    state, lambda c: ~c["name"].eqNullSafe(name)))
                 .otherwise(state))
 
     final = gathered.select(F.aggregate(F.col("log"), F.col("state"), step).alias("state"))

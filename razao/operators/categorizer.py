@@ -125,6 +125,23 @@ def categorize_with(model: Categorizer) -> Callable[[DataFrame, DataFrame], Data
     return categorize
 
 
+def rescore(model: Categorizer, ledger: DataFrame, categories: DataFrame) -> DataFrame:
+    """The ledger with every row not labelled by hand in its predicted category.
+
+    Rows without a description lose their category. Columns stay as they are.
+    """
+    scored = model.score(with_tokens(ledger)).drop("key", "tokens").withColumnsRenamed(
+        {"category_id": "_stored", "label_source": "_label"})
+    new = category_ids_for(scored, categories)
+    by_hand = F.coalesce(F.col("_label") == "manual", F.lit(False))
+    found = F.when(F.col("description").isNotNull(), F.col("category_id"))
+    changed = {
+        "category_id": F.when(by_hand, F.col("_stored")).otherwise(found).cast("bigint"),
+        "label_source": F.when(by_hand, F.col("_label")).otherwise(F.lit("model")),
+    }
+    return new.select(*[changed.get(c, F.col(c)).alias(c) for c in ledger.columns])
+
+
 def predict_distinct(model: Categorizer, ledger: DataFrame) -> DataFrame:
     """Each distinct description key scored once, with its row count."""
     keys = (ledger.where(F.col("description").isNotNull())

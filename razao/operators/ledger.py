@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from razao.functions.text import description_key
 from razao.operators.ids import assign_ids
 from razao.operators.imports import next_id
 
@@ -48,6 +49,35 @@ def apply_corrections(ledger: DataFrame, edits: DataFrame, categories: DataFrame
     return apply_edits(ledger, winning_edits(edits, categories))
 
 
+def decided_keys(ledger: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per description key, the category of its transactions' latest winning edit.
+
+    The empty key names no merchant and is never decided.
+    """
+    edited = ledger.join(winners, ledger["id"] == winners["transaction_id"]).select(
+        description_key("description").alias("key"), "seq", "new_category_id")
+    return edited.where(F.col("key") != "").groupBy("key").agg(
+        F.max_by("new_category_id", F.struct("seq", "new_category_id")).alias("key_category_id"))
+
+
+def propagate_edits(ledger: DataFrame, winners: DataFrame, decided: DataFrame) -> DataFrame:
+    """Every ledger row once, with corrections carried over to equal descriptions.
+
+    A row's own edit comes first and is a manual label. Other rows take the
+    category decided for their key as a model label, unless a label was set by
+    hand. So a second run changes nothing.
+    """
+    own = apply_edits(ledger, winners)
+    keyed = own.withColumn("_key", description_key("description")).join(
+        decided.withColumnRenamed("key", "_key"), "_key", "left")
+    takes = F.col("key_category_id").isNotNull() & ~F.col("label_source").eqNullSafe(F.lit("manual"))
+    changed = {
+        "category_id": F.when(takes, F.col("key_category_id")).otherwise(F.col("category_id")),
+        "label_source": F.when(takes, F.lit("model")).otherwise(F.col("label_source")),
+    }
+    return keyed.select(*[changed.get(c, F.col(c)).alias(c) for c in ledger.columns])
+
+
 def new_category_names(staged: DataFrame, categories: DataFrame) -> DataFrame:
     """Staged category names the category table lacks, with new consecutive ids."""
     names = (staged.where(F.col("category").isNotNull())

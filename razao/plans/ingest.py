@@ -10,7 +10,7 @@ from razao import tables as T
 from razao.operators import imports, reconcile
 from razao.operators.categorizer import Categorizer, categorize_with
 from razao.operators.store import LedgerStore, open_store, path_exists, read_ledger
-from razao.session import work_dir
+from razao.session import checkpoint_root, work_dir
 from razao.operators.categories import init_categories
 from razao.sources import csv_files, files, ofx, pdf, sheets, statements
 
@@ -123,7 +123,9 @@ def reconcile_statements(spark: SparkSession, folder: str) -> DataFrame:
     src = sources(spark, folder)
     copies = statements.dedupe_resent_files(src).select("file_id")
     first = replace(src, statement_files=src.statement_files.join(copies, "file_id", "left_anti"))
-    return reconcile.reconcile(statements.accepted_rows(first), read_ledger(spark, folder))
+    checkpoint_root(spark)
+    rows = statements.accepted_rows(first).checkpoint()  # parsed once, read several times
+    return reconcile.reconcile(rows, read_ledger(spark, folder))
 
 
 def account_statement_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from razao import tables as T
 from razao.operators import categories as cats
 from razao.operators import categorizer as ml
-from razao.operators import imports
+from razao.operators import cleaning, imports
 from razao.operators import ledger as led
 from razao.operators.store import (
     TRANSACTIONS_SCHEMA, LedgerStore, open_store, path_exists, read_categories, read_ledger)
@@ -52,21 +52,22 @@ def remove_categories(spark: SparkSession, folder: str, store_root: str | None =
                       ) -> DataFrame:
     """The ledger after the requested removals; facts are written before categories."""
     store, ledger, categories = open_store(spark, folder, "remove-categories", store_root)
-    ledger, kept = cats.remove_categories(ledger, categories,
-                                          _t(spark, folder, T.CATEGORY_REQUESTS))
-    facts = store.replace_transactions(ledger)
-    store.replace_categories(kept)
+    requests = _t(spark, folder, T.CATEGORY_REQUESTS)
+    facts = store.change_transactions(
+        ledger, lambda rows: cats.remove_categories(rows, categories, requests)[0])
+    store.replace_categories(cats.remove_categories(ledger, categories, requests)[1])
     return facts
 
 
-def apply_category_requests(spark: SparkSession, folder: str, store_root: str | None = None
-                            ) -> DataFrame:
+def apply_category_requests(spark: SparkSession, folder: str, store_root: str | None = None,
+                            step: str = "") -> DataFrame:
     """The category table after replaying the whole request log."""
     store, ledger, categories = open_store(spark, folder, "category-requests", store_root)
     final = cats.replay_category_requests(categories, _t(spark, folder, T.CATEGORY_REQUESTS))
     # An added category may have taken the id of a removed one; its rows are not the new one's.
-    store.replace_transactions(cats.drop_category_ids(ledger, final.where("stored")))
-    return store.replace_categories(final)
+    store.change_transactions(
+        ledger, lambda rows: cats.drop_category_ids(rows, final.where("stored")), step)
+    return store.replace_categories(final, step)
 
 
 def register_new_categories(spark: SparkSession, folder: str, store_root: str | None = None
@@ -78,23 +79,46 @@ def register_new_categories(spark: SparkSession, folder: str, store_root: str |
     return store.append_categories(led.new_category_names(_t(spark, folder, T.STAGED), categories))
 
 
-def append_transactions(spark: SparkSession, folder: str, store_root: str | None = None
-                        ) -> DataFrame:
+def append_transactions(spark: SparkSession, folder: str, store_root: str | None = None,
+                        step: str = "") -> DataFrame:
     """Save a staged batch: new category names first, then the facts in one job."""
     store, ledger, categories = open_store(spark, folder, "append", store_root)
     new_names, rows = led.append_batch(_t(spark, folder, T.STAGED), ledger, categories)
     if not store.has_categories():
         store.replace_categories(categories)
-    store.append_categories(new_names)
-    return store.append_transactions(rows)
+    store.append_categories(new_names, step)
+    return store.append_transactions(rows, step)
 
 
-def apply_corrections(spark: SparkSession, folder: str, store_root: str | None = None
-                      ) -> DataFrame:
-    """The corrected ledger, written as a new version and read back."""
+def apply_corrections(spark: SparkSession, folder: str, store_root: str | None = None,
+                      step: str = "") -> DataFrame:
+    """The corrected ledger; of a store's own ledger only the months with a change are written."""
     store, ledger, categories = open_store(spark, folder, "corrections", store_root)
-    return store.replace_transactions(
-        led.apply_corrections(ledger, _t(spark, folder, T.CATEGORY_EDITS), categories))
+    edits = _t(spark, folder, T.CATEGORY_EDITS)
+    return store.change_transactions(
+        ledger, lambda rows: led.apply_corrections(rows, edits, categories), step)
+
+
+def propagate_corrections(spark: SparkSession, folder: str, store_root: str | None = None
+                          ) -> DataFrame:
+    """The ledger after each correction has settled all transactions of its description."""
+    store, ledger, categories = open_store(spark, folder, "propagate", store_root)
+    winners = led.winning_edits(_t(spark, folder, T.CATEGORY_EDITS), categories)
+    # Transactions of all months speak for a description, so this comes before the change.
+    decided = led.decided_keys(ledger, winners)
+    return store.change_transactions(
+        ledger, lambda rows: led.propagate_edits(rows, winners, decided))
+
+
+def clean_ledger(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The ledger with repaired texts, one spelling per account and no transaction saved twice.
+
+    The rows taken out are kept in the store's table ``removed_transactions``.
+    """
+    store, ledger, _ = open_store(spark, folder, "clean", store_root)
+    kept = store.replace_transactions(cleaning.clean_ledger(ledger))
+    store.append("removed_transactions", ledger.join(kept.select("id"), "id", "left_anti"))
+    return kept
 
 
 # --- categorizer ----------------------------------------------------------
@@ -181,23 +205,13 @@ def correct_and_retrain(spark: SparkSession, folder: str, store_root: str | None
                         ) -> DataFrame:
     """Apply corrections, retrain on them and rescore every row not labelled by hand."""
     store, ledger, categories = open_store(spark, folder, "retrain", store_root)
-    store.replace_transactions(
-        led.apply_corrections(ledger, _t(spark, folder, T.CATEGORY_EDITS), categories))
-    corrected = store.transactions()
-    model = ml.fit_categorizer(ml.training_rows(corrected, categories))
+    edits = _t(spark, folder, T.CATEGORY_EDITS)
+    model = ml.fit_categorizer(ml.training_rows(
+        led.apply_corrections(ledger, edits, categories), categories))
     model.save(f"{store.root}/categorizer")
-    manual = F.col("label_source") == "manual"
-    scored = ml.predict_ledger(model, corrected.where(~manual))
-    rescored = ml.category_ids_for(scored, categories, "category").select(
-        "id", F.col("category_id").alias("new_category_id"))
-    joined = corrected.join(rescored, "id", "left")
-    result = joined.select(
-        *[F.when(~manual, F.col("new_category_id")).otherwise(F.col("category_id"))
-          .cast("bigint").alias(c) if c == "category_id"
-          else (F.when(~manual, F.lit("model")).otherwise(F.col(c)).alias(c)
-                if c == "label_source" else F.col(c))
-          for c in corrected.columns])
-    return store.replace_transactions(result).select("id", "category_id", "label_source")
+    return store.change_transactions(ledger, lambda rows: ml.rescore(
+        model, led.apply_corrections(rows, edits, categories), categories)
+    ).select("id", "category_id", "label_source")
 
 
 def categorize_new_imports(spark: SparkSession, folder: str, store_root: str | None = None

@@ -12,6 +12,7 @@ long after their period are imported like any other.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +24,12 @@ from razao.sources import statements
 FINGERPRINT = ["format", "units", "h1", "h2"]
 
 
-def _restrict(src: statements.StatementSources, files: DataFrame) -> statements.StatementSources:
-    ids = files.select("file_id")
-    return statements.StatementSources(
-        statement_files=files,
-        csv_lines=src.csv_lines.join(ids, "file_id", "left_semi"),
-        sheet_cells=src.sheet_cells.join(ids, "file_id", "left_semi"),
-        pdf_pages=src.pdf_pages.join(ids, "file_id", "left_semi"),
-        ofx_documents=src.ofx_documents.join(ids, "file_id", "left_semi"),
-    )
-
-
 def import_batch(spark: SparkSession, batch_files: DataFrame, src: statements.StatementSources,
                  ledger: DataFrame, categories: DataFrame, store: LedgerStore,
                  categorize: Callable[[DataFrame, DataFrame], DataFrame]
                  = imports.default_categorize) -> None:
     """Import one micro-batch of newly arrived manifest rows."""
-    batch = _restrict(src, batch_files)
+    batch = statements.restricted(src, batch_files)
     prints = statements.content_fingerprints(batch)
     known = store.read("originals", "file_id bigint, received_at timestamp, format string, "
                        "units bigint, h1 decimal(38,0), h2 decimal(38,0)")
@@ -58,7 +48,7 @@ def import_batch(spark: SparkSession, batch_files: DataFrame, src: statements.St
                  .select("file_id", "received_at", "format", "units", "h1", "h2"))
     store.append("originals", originals)
     keep = batch_files.join(copies, "file_id", "left_anti")
-    imports.import_statements(_restrict(src, keep), ledger, categories, store, categorize)
+    imports.import_statements(replace(batch, statement_files=keep), ledger, categories, store, categorize)
 
 
 def start_continuous_import(spark: SparkSession, manifest_stream: DataFrame,

@@ -172,10 +172,10 @@ def test_import_after_init_and_a_half_written_batch(spark, sf_small, scratch):
     assert store.transactions().count() == 0
     rows = ingest.import_statements(spark, sf_small, scratch).count()
     assert store.transactions().count() == rows > 0
-    batches = [b for b in store._batches() if any(n.startswith("month=") for n in os.listdir(
-        b.removeprefix("file:")))]
+    batches = [b[3] for b in store.batches("transactions") if any(
+        n.startswith("month=") for n in os.listdir(b[3]))]
     # A stop before the commit leaves files without the mark of completion.
-    os.remove(os.path.join(batches[0].removeprefix("file:"), "_SUCCESS"))
+    os.remove(os.path.join(batches[0], "_SUCCESS"))
     assert store.transactions().count() == 0
 
 
@@ -225,7 +225,8 @@ def test_all_jobs_share_one_ledger(spark, scratch):
     assert report == [("2025-02", 2, -5), ("2025-01", 2, -20)]
 
     # A stopped change leaves the ledger as it was.
-    store.transactions().write.parquet(f"{books}/ledger/transactions/version=99/batch=other")
+    stopped = f"{books}/ledger/transactions/batch=00000099-whole-"
+    store.transactions().write.parquet(f"{stopped}/month=2025-01")
     assert store.transactions().count() == 4
 
 

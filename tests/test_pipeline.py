@@ -191,7 +191,7 @@ def test_import_resumes_after_a_stop_without_duplicates(spark, sf_small, scratch
     from razao.sources import statements as st
 
     class StopsBeforeSummary(LedgerStore):
-        def append(self, table, rows):
+        def append(self, table, rows, step=""):
             if table == "import_summary":
                 raise RuntimeError("stopped")
             super().append(table, rows)
