@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from razao import tables as T
 from razao.operators import imports, reconcile
@@ -145,6 +146,30 @@ def import_statements(spark: SparkSession, folder: str, store_root: str | None =
     return imports.import_statements(sources(spark, folder), ledger, categories, store)
 
 
+def saved_categorizer(spark: SparkSession, model_path: str | None):
+    """How to label imported rows: by the model saved at a path, else with the fallback category."""
+    if model_path and path_exists(spark, model_path):
+        return categorize_with(Categorizer.load(model_path))
+    return imports.default_categorize
+
+
+def import_with_saved_model(spark: SparkSession, folder: str, model_path: str | None = None,
+                            account: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Import every received file and categorise it with a model that an earlier run saved.
+
+    The model knows categories by name, so ids are looked up in the store's table
+    as it is now: a category added anew gives its new id, one that is gone gives
+    none. Without a model at the path every row gets the fallback category.
+    ``account`` replaces the one noted with each file.
+    """
+    store, ledger, categories = open_store(spark, folder, "saved-model-import", store_root)
+    src = sources(spark, folder)
+    if account is not None:
+        src = replace(src, statement_files=src.statement_files.withColumn("account", F.lit(account)))
+    return imports.import_statements(src, ledger, categories, store,
+                                     saved_categorizer(spark, model_path))
+
+
 def import_statement_folder(spark: SparkSession, folder: str, store_root: str | None = None,
                             account: str | None = None, statement_year: int | None = None,
                             model_path: str | None = None) -> DataFrame:
@@ -163,10 +188,7 @@ def import_statement_folder(spark: SparkSession, folder: str, store_root: str |
     src = files.load_statement_folder(spark, folder, account, statement_year, known)
     if not store.has_categories():
         store.replace_categories(init_categories(spark, None))
-    categorize = imports.default_categorize
-    if model_path and path_exists(spark, model_path):
-        categorize = categorize_with(Categorizer.load(model_path))
-    rows = imports.import_statements(
-        src, store.transactions(), store.categories(), store, categorize)
+    rows = imports.import_statements(src, store.transactions(), store.categories(), store,
+                                     saved_categorizer(spark, model_path))
     store.append("statement_files", src.statement_files)  # known only once imported
     return rows
