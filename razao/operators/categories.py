@@ -8,9 +8,14 @@ before facts on addition, so no category id ever dangles on disk.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from razao.functions.text import fold_name
 from razao.operators.ids import assign_ids
 from razao.tables import CATEGORIES_SCHEMA, DEFAULT_CATEGORIES
 
@@ -121,6 +126,35 @@ def replay_category_requests(categories: DataFrame, requests: DataFrame) -> Data
     return final.select(F.explode("state").alias("c")).select("c.id", "c.name", "c.stored")
 
 
+@F.pandas_udf(StringType())
+def _without_marks(names: pd.Series) -> pd.Series:
+    """Names decomposed (NFKD) and freed of combining marks."""
+    return names.map(lambda name: "".join(
+        c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c)))
+
+
+def variant_targets(ledger: DataFrame, categories: DataFrame) -> DataFrame:
+    """Map each category that is a variant of a more used one (``id``) to it (``into``).
+
+    Variants differ in case, accents or surrounding spaces. Ties go to the smallest id.
+    """
+    used = ledger.groupBy(F.col("category_id").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = categories.join(used, "id", "left").select(
+        "id", fold_name(_without_marks("name")).alias("folded"),
+        F.coalesce("rows", F.lit(0)).alias("rows"))
+    stays = counted.groupBy("folded").agg(
+        F.min(F.struct(-F.col("rows"), "id")).getField("id").alias("into"))
+    return counted.join(stays, "folded").where("id <> into").select("id", "into")
+
+
+def move_to_targets(ledger: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ledger with the rows of each mapped category in the one it goes into."""
+    moved = ledger.join(targets.select(F.col("id").alias("_from"), F.col("into").alias("_into")),
+                        F.col("category_id") == F.col("_from"), "left")
+    return moved.select(*[F.coalesce("_into", "category_id").alias(c) if c == "category_id"
+                          else F.col(c) for c in ledger.columns])
+
+
 INIT_LEDGER_SQL = "SELECT id, name FROM categories"
 
 ADD_CATEGORIES_SQL = """

@@ -146,6 +146,14 @@ def import_statements(spark: SparkSession, folder: str, store_root: str | None =
     return imports.import_statements(sources(spark, folder), ledger, categories, store)
 
 
+def import_overlapping_statements(spark: SparkSession, folder: str, store_root: str | None = None
+                                  ) -> DataFrame:
+    """Import received files so that each transaction is saved once, however many files list it."""
+    store, ledger, categories = open_store(spark, folder, "overlapping-import", store_root)
+    return imports.import_statements(sources(spark, folder), ledger, categories, store,
+                                     choose=lambda rows: imports.not_saved_yet(rows, ledger))
+
+
 def saved_categorizer(spark: SparkSession, model_path: str | None):
     """How to label imported rows: by the model saved at a path, else with the fallback category."""
     if model_path and path_exists(spark, model_path):

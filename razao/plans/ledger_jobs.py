@@ -21,7 +21,7 @@ from razao.operators import ledger as led
 from razao.operators.store import (
     TRANSACTIONS_SCHEMA, LedgerStore, open_store, path_exists, read_categories, read_ledger)
 from razao.plans.ingest import sources
-from razao.session import work_dir
+from razao.session import checkpoint_root, work_dir
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,6 +70,17 @@ def apply_category_requests(spark: SparkSession, folder: str, store_root: str |
     return store.replace_categories(final, step)
 
 
+def merge_category_variants(spark: SparkSession, folder: str, store_root: str | None = None
+                            ) -> DataFrame:
+    """The ledger after categories that differ in case, accents or spaces became one."""
+    store, ledger, categories = open_store(spark, folder, "merge-categories", store_root)
+    checkpoint_root(spark)
+    targets = cats.variant_targets(ledger, categories).checkpoint()  # fixed before rows move
+    merged = store.change_transactions(ledger, lambda rows: cats.move_to_targets(rows, targets))
+    store.replace_categories(categories.join(targets, "id", "left_anti"))
+    return merged
+
+
 def register_new_categories(spark: SparkSession, folder: str, store_root: str | None = None
                             ) -> DataFrame:
     """Add the names a staged batch uses that the category table lacks; returns the new rows."""

@@ -206,6 +206,51 @@ def test_cleaning_a_small_ledger(spark, scratch):
         assert LedgerStore(spark, f"{books}/ledger").read("removed_transactions").count() == taken
 
 
+def test_category_variants_become_one(spark, scratch):
+    names = ["Saúde", "saude", "SAÚDE\u00a0", "Lazer", "lazer ", "Outros"]
+    categories = [2, 2, 1, 5, 4, None, 77, 6]
+    put(spark, scratch,
+        ledger_entries=made_up_ledger(spark, [(i, DAY, "a", c, "x", i, "manual")
+                                              for i, c in enumerate(categories)]),
+        categories=spark.createDataFrame(list(enumerate(names, 1)), T.CATEGORIES_SCHEMA))
+    books = f"{scratch}/books"
+    for _ in range(2):
+        got = ledger_jobs.merge_category_variants(spark, scratch, books).collect()
+        assert [r.category_id for r in sorted(got, key=lambda r: r.id)] == [2, 2, 2, 4, 4, None, 77, 6]
+        assert {r.label_source for r in got} == {"manual"}
+        kept = LedgerStore(spark, f"{books}/ledger").categories().collect()
+        assert {r.name for r in kept} == {"saude", "Lazer", "Outros"}
+
+
+def test_overlapping_files_save_each_transaction_once(spark, few_files, tmp_path):
+    """The files arrive in two runs, the later ones first, and one is sent again."""
+    src = ingest.sources(spark, few_files)
+    ledger, wanted = T.read_table(spark, few_files, T.LEDGER), Counter()
+    by_file = Counter((r.account, r.date, r.value, r.file_id)
+                      for r in statements.accepted_rows(src).collect())
+    for (*key, _), n in by_file.items():
+        wanted[tuple(key)] = max(n, wanted[tuple(key)])
+    saved = Counter((r.account, r.date, r.value) for r in ledger.collect())
+    whole = ingest.import_overlapping_statements(spark, few_files)
+    added = Counter((r.account, r.date, r.value) for r in whole.collect())
+    assert added == wanted - saved and added
+
+    books = str(tmp_path)
+    late = os.path.join(books, "late")
+    os.makedirs(late)
+    for name in os.listdir(few_files):
+        if name != "statement_files.parquet":
+            os.symlink(os.path.join(few_files, name), os.path.join(late, name))
+    files = src.statement_files
+    files.where("file_id % 2 = 0").write.parquet(T.table_path(late, T.STATEMENT_FILES))
+    parts = [ingest.import_overlapping_statements(spark, folder, f"{books}/store").count()
+             for folder in (late, few_files, few_files)]
+    assert parts[0] and parts[2] == 0 and sum(parts) == sum(added.values())
+    store = LedgerStore(spark, f"{books}/store/ledger")
+    assert Counter((r.account, r.date, r.value) for r in store.transactions().collect()) == (
+        saved + added)
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_laws_of_cleaning_and_propagation(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -294,3 +294,16 @@ def test_spreadsheet_dates_do_not_follow_the_session_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_transactions_of_investments_and_outside_statements(spark):
+    """A made-up document: an investment account that pays into another, and a stray block."""
+    from razao.sources.ofx import read_ofx_statements
+
+    block = "<STMTTRN><DTPOSTED>20250110<TRNAMT>{}<NAME>x<BANKACCTTO><ACCTID>other</STMTTRN>"
+    body = ("<INVSTMTRS><INVACCTFROM><ACCTID>inv</INVACCTFROM>" + block.format(1) + block.format(2)
+            + "</INVSTMTRS>" + block.format(3) + "<STMTRS><ACCTID>bank" + block.format(4) + "</STMTRS>")
+    files = spark.createDataFrame([(1, "a.ofx", "me")], "file_id long, path string, account string")
+    docs = spark.createDataFrame([(1, body)], "file_id long, body string")
+    got = {(r.source_pos, int(r.value), r.ofx_account) for r in read_ofx_statements(files, docs).collect()}
+    assert got == {(1, 1, "inv"), (2, 2, "inv"), (3, 3, None), (4, 4, "bank")}

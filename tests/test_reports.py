@@ -64,3 +64,20 @@ def test_export_reports_writes_two_stamped_files(spark, sf_small, scratch):
     totals = [float(line[2]) for line in cat_lines[1:]]
     assert totals == sorted(totals)
     assert len(cat_lines) - 1 == len([r for r in rows if r.report == "categorias"])
+
+
+def test_exported_totals_are_plain_numbers(spark, scratch):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    from razao.operators.export import export_reports
+    from razao.tables import CATEGORIES_SCHEMA, LEDGER_SCHEMA
+
+    ledger = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 1), "x", Decimal("123456789.10"), 1, "a", None, "f", 1, "model")],
+        LEDGER_SCHEMA)
+    export_reports(ledger, spark.createDataFrame([(1, "A")], CATEGORIES_SCHEMA), scratch,
+                   dt.datetime(2025, 1, 2))
+    with open(os.path.join(scratch, "mensal_20250102_000000.csv"), encoding="utf-8") as file:
+        assert file.read().splitlines()[1] == "2025-01,1,123456789.1,123456789.1"
