@@ -31,7 +31,8 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The keys depend on how tasks read the rows, so they are fixed by writing them.
     """
     path = os.path.join(work_dir(spark, "corpus"), "keyed")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option(
+        "compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
