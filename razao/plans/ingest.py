@@ -121,10 +121,11 @@ def reconcile_statements(spark: SparkSession, folder: str) -> DataFrame:
 
     Files sent again count once, by their first arrival.
     """
+    checkpoint_root(spark)
     src = sources(spark, folder)
     copies = statements.dedupe_resent_files(src).select("file_id")
-    first = replace(src, statement_files=src.statement_files.join(copies, "file_id", "left_anti"))
-    checkpoint_root(spark)
+    files = src.statement_files.join(copies, "file_id", "left_anti").checkpoint()
+    first = replace(src, statement_files=files)
     rows = statements.accepted_rows(first).checkpoint()  # parsed once, read several times
     return reconcile.reconcile(rows, read_ledger(spark, folder))
 

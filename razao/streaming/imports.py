@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from razao.operators import imports
 from razao.operators.store import LedgerStore
+from razao.session import checkpoint_root
 from razao.sources import statements
 
 FINGERPRINT = ["format", "units", "h1", "h2"]
@@ -30,7 +31,8 @@ def import_batch(spark: SparkSession, batch_files: DataFrame, src: statements.St
                  = imports.default_categorize) -> None:
     """Import one micro-batch of newly arrived manifest rows."""
     batch = statements.restricted(src, batch_files)
-    prints = statements.content_fingerprints(batch)
+    checkpoint_root(spark)
+    prints = statements.content_fingerprints(batch).checkpoint()  # one row per file
     known = store.read("originals", "file_id bigint, received_at timestamp, format string, "
                        "units bigint, h1 decimal(38,0), h2 decimal(38,0)")
     # A file is a copy when an earlier original (recorded, or first in this
