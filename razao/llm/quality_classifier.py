@@ -117,9 +117,12 @@ def _pair_tree(g: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, float]:
 
 def train(rows: np.ndarray, labels: np.ndarray, cycles: int = 150, rate: float = 0.1,
           n_pairs: int = 5) -> AdditiveModel:
-    """Fit the tables by cyclic boosting of shallow trees on the logistic loss."""
+    """Fit the tables by cyclic boosting of shallow trees on the logistic loss.
+
+    Without rows there is nothing to learn: every text is as likely good as bad.
+    """
     if not len(rows):
-        raise ValueError("training needs labelled documents")
+        return AdditiveModel(0.0, [np.empty(0)], np.zeros((1, BINS)), [], np.zeros((0, BINS, BINS)))
     quantiles = np.linspace(0, 1, BINS + 1)[1:-1]
     edges = [np.unique(np.quantile(c, quantiles)) for c in rows.T]
     share = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -182,7 +185,8 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAINING_ROW
 def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher for better texts) and ``predicted`` to every row.
 
-    Null texts are scored like empty ones. Columns of those names are replaced.
+    Null texts are scored like empty ones, repeated rows alike. Columns of those
+    names are replaced. An empty table gives an empty result.
     """
     docs = docs.drop("score", "predicted")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
