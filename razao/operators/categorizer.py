@@ -142,6 +142,33 @@ def rescore(model: Categorizer, ledger: DataFrame, categories: DataFrame) -> Dat
     return new.select(*[changed.get(c, F.col(c)).alias(c) for c in ledger.columns])
 
 
+def mislabelled(ledger: DataFrame, categories: DataFrame, min_votes: int = 20,
+                min_percent: int = 80) -> DataFrame:
+    """Rows labelled by the model whose category the hand labels contradict.
+
+    Hand labels decide directly for a description key that has ``min_votes`` of
+    them, ``min_percent`` of these in one category. For all other keys a
+    categorizer fitted on the hand labels alone decides. With too few hand
+    labels to fit one, nothing is listed.
+    """
+    rows = training_rows(ledger, categories)
+    by_hand = rows.where(F.col("label_source") == "manual")
+    judged = rows.where(F.col("label_source") == "model")
+    try:
+        model = fit_categorizer(by_hand)
+    except TooFewTrainingRows:
+        return judged.select("id", "category", F.col("category").alias("suggested")).where("false")
+    votes = by_hand.groupBy("key", "category").agg(F.count(F.lit(1)).alias("votes"))
+    clear = votes.groupBy("key").agg(
+        F.sum("votes").alias("all_votes"), F.max("votes").alias("most"),
+        F.max_by("category", "votes").alias("shared")
+    ).where((F.col("all_votes") >= min_votes)
+            & (F.col("most") * 100 >= F.col("all_votes") * min_percent)).select("key", "shared")
+    suggested = F.coalesce("shared", "predicted")
+    return model.score(judged).join(clear, "key", "left").where(
+        F.col("category") != suggested).select("id", "category", suggested.alias("suggested"))
+
+
 def predict_distinct(model: Categorizer, ledger: DataFrame) -> DataFrame:
     """Each distinct description key scored once, with its row count."""
     keys = (ledger.where(F.col("description").isNotNull())

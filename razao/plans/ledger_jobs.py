@@ -202,6 +202,11 @@ def categorizer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     ).select(train_n.cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"), "accuracy")
 
 
+def find_mislabelled_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose model label disagrees with what the hand labels teach, for review."""
+    return ml.mislabelled(read_ledger(spark, folder), read_categories(spark, folder))
+
+
 def rescore_uncategorized(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted categories for the uncategorised ledger rows."""
     ledger = read_ledger(spark, folder)

@@ -7,11 +7,13 @@ it reads and returns the result DataFrame unevaluated.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from razao import tables as T
 from razao.operators import audits, balances, export, insights, listings, merchants, reports
+from razao.operators import transfers
 from razao.operators.store import read_categories, read_ledger
 from razao.session import work_dir
 
@@ -144,6 +146,20 @@ def merchant_spending(spark: SparkSession, folder: str) -> DataFrame:
     return merchants.merchant_spending(_ledger(spark, folder))
 
 
+def cash_flow_without_transfers(spark: SparkSession, folder: str, out_dir: str | None = None
+                                ) -> DataFrame:
+    """Income and spending per account and month, without moves between one's own accounts.
+
+    The transfers found are written to the new folder ``transfers`` in
+    ``out_dir``, as pairs of ledger ids.
+    """
+    ledger = _ledger(spark, folder)
+    rows = transfers.transfer_rows(ledger)
+    target = os.path.join(out_dir or work_dir(spark, "cash-flow"), "transfers")
+    transfers.transfer_pairs(rows).write.parquet(target)
+    return transfers.cash_flow(ledger, rows)
+
+
 def category_month_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly total against the previous month."""
     return insights.category_month_change(_ledger(spark, folder), _categories(spark, folder))
