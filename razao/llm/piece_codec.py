@@ -2,8 +2,8 @@
 
 The distinct segments of many texts (a word with the spaces before it) lie in
 one flat array of symbols. Each round looks up the rank of all neighbouring
-pairs at once, takes the smallest rank of each segment, merges its occurrences
-from the left and drops segments in which no pair is left. A model's pieces
+pairs at once, merges those that rank before all others close to them, from the
+left, and drops segments in which no pair is left. A model's pieces
 never hold a space after another character, so no merge crosses segments.
 """
 
@@ -27,6 +27,7 @@ from razao.llm.words import read_parquet, slices, spread, texts_of
 
 SPACE = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int64).max
+MAX_RANK = (1 << 31) - 1  # above all ranks of a model
 SLICE_BYTES = 8 << 20
 IDS = ArrayType(IntegerType(), False)
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -41,7 +42,8 @@ class PieceModel:
 
     Symbols are numbers: piece ids, then characters that only occur inside
     pieces. ``pairs`` holds the mergeable pairs as ``left * symbols + right``,
-    sorted; ``merged`` and ``ranks`` belong to them.
+    sorted; ``merged`` and ``ranks`` belong to them. ``reach`` is a power of two, at
+    least twice the length of the longest piece.
     """
 
     symbols: int
@@ -52,6 +54,7 @@ class PieceModel:
     merged: np.ndarray
     ranks: np.ndarray
     stable: np.ndarray
+    reach: int
     byte_ids: np.ndarray
     begin: int
     end: int
@@ -106,6 +109,7 @@ def load_model(path: str) -> PieceModel:
         chars=np.array([ord(c) for c in chars], np.uint32),
         char_symbols=np.array([symbols[c] for c in chars], np.int64),
         pairs=keys, merged=merged, ranks=order[merged].astype(np.int64), stable=stable,
+        reach=1 << (2 * max(map(len, normal)) - 1).bit_length(),
         byte_ids=np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64),
         begin=library.bos_id(), end=library.eos_id(),
         surfaces=np.frombuffer(b"".join(surfaces), np.uint8),
@@ -114,19 +118,38 @@ def load_model(path: str) -> PieceModel:
         silent=np.array([library.is_control(i) for i in range(count)]))
 
 
-def _leftmost(at: np.ndarray, owner: np.ndarray, stable: np.ndarray) -> np.ndarray:
-    """Which of the candidate pairs ``at`` merge in this round.
+def _merging(ranks: np.ndarray, starts: np.ndarray, reach: int, stable: np.ndarray) -> np.ndarray:
+    """Places of the pairs that merge in this round; ``starts`` has each symbol's segment start.
 
-    Of overlapping ones (a run of one symbol) every other, from the left. Where
-    a merge may bring up a better pair, only the segment's first.
+    A pair merges when no pair up to ``reach`` places away ranks before it. What
+    is farther away cannot change its symbols first: merges come nearer only by
+    growing one symbol, and no piece is that long. So a long segment merges in
+    many places at once.
+
+    Equal pairs close to each other merge from the left, in a run of one symbol
+    every other. Where a merge may bring up a better pair (not ``stable``), only
+    the first does. All wait while an equal pair close before them does.
     """
-    start = np.ones(len(at), bool)
-    start[1:] = np.diff(at) != 1
+    # Smaller segment starts come first, so a minimum never takes a later segment's rank.
+    nearest = starts * (MAX_RANK + 1) + np.minimum(ranks, MAX_RANK)
+    own, width = nearest, 1
+    while width < 2 * reach:
+        if width == reach:
+            before = nearest
+        nearest = np.append(np.minimum(nearest[:-width], nearest[width:]), nearest[-width:])
+        width *= 2
+    places = np.arange(len(ranks))
+    at = np.flatnonzero((own == nearest[np.maximum(places - reach, starts)]) & (ranks != NONE))
+
     order = np.arange(len(at))
-    alternate = (order - np.maximum.accumulate(np.where(start, order, 0))) % 2 == 0
-    first = np.ones(len(at), bool)
-    first[1:] = owner[1:] != owner[:-1]
-    return np.where(stable, alternate, first)
+    first = np.ones(len(at), bool)  # of equal pairs close to each other
+    first[1:] = (np.diff(at) > reach) | (np.diff(starts[at]) != 0)
+    waits = (at - starts[at] >= reach) & (before[np.maximum(at - reach, 0)] == own[at])
+    waits = waits[np.maximum.accumulate(np.where(first, order, 0))]
+    run = np.ones(len(at), bool)
+    run[1:] = np.diff(at) != 1
+    alternate = (order - np.maximum.accumulate(np.where(run, order, 0))) % 2 == 0
+    return at[np.where(stable[at], alternate, first) & ~waits]
 
 
 def encode_segments(model: PieceModel, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,13 +168,13 @@ def encode_segments(model: PieceModel, segments: list[str]) -> tuple[np.ndarray,
                  & (names[:-1] < model.symbols) & (names[1:] < model.symbols))
         ranks = np.append(np.where(valid, model.ranks[found], NONE), NONE)
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owner)))
-        over = best == NONE
+        sizes = np.diff(starts, append=len(owner))
+        over = np.repeat(np.minimum.reduceat(ranks, starts) == NONE, sizes)
         done_owner.append(owner[over])
         done_names.append(names[over])
         done_chars.append(chars[over])
-        at = np.flatnonzero((ranks == best) & ~over)
-        at = at[_leftmost(at, owner[at], model.stable[model.merged[found[at]]])]
+        at = _merging(ranks, np.repeat(starts, sizes), model.reach,
+                      np.append(model.stable[model.merged[found]], True))
         names = names.copy()
         names[at] = model.merged[found[at]]
         keep = ~over
