@@ -6,8 +6,8 @@ character once instead: where the vocabulary's trie has no way on, a failure
 link leads to the state that remains after the longest pieces so far are
 popped, and the link knows how many those are. Counting needs no pieces at all,
 only these numbers. A character that no piece starts with is spelled by one
-token for each of its bytes, if the vocabulary has those. All distinct words of
-many texts advance together, one character at a time.
+token for each of its bytes, if the vocabulary has those. Each distinct word of
+many texts is read once, in time that grows with its length.
 """
 
 from __future__ import annotations
@@ -30,28 +30,31 @@ START, INNER, DEAD = 0, 1, -1  # states: before a word, between its pieces, no w
 
 @dataclass
 class Automaton:
-    """Transitions (``state * width + char``, sorted, with targets), failure links and pops.
+    """The tries' ways on by (state, character), failure links and the pieces these pop.
 
     ``spells`` tells whether characters without a piece are spelled in bytes.
     """
 
-    width: int
-    keys: np.ndarray
-    targets: np.ndarray
-    links: np.ndarray
-    pops: np.ndarray
+    ways: dict[tuple[int, str], int]
+    links: list[int]
+    pops: list[int]
     spells: bool
 
-    def step(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
-        """The trie's next states, DEAD where it has none."""
-        keys = states * self.width + np.minimum(chars, self.width - 1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.targets[at], DEAD)
-
-
-def byte_sizes(chars: np.ndarray) -> np.ndarray:
-    """How many bytes each character has in UTF-8."""
-    return 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000)
+    def count(self, word: str) -> int:
+        """How many pieces ``word`` is cut into; 1 if it cannot be (one unknown token)."""
+        state, count = START, 0
+        for char in word:
+            while (ahead := self.ways.get((state, char))) is None:
+                if self.spells and state == INNER:
+                    count, ahead = count + len(char.encode()), INNER
+                    break
+                count, state = count + self.pops[state], self.links[state]
+                if state == DEAD:
+                    return 1
+            state = ahead
+        while state > INNER:
+            count, state = count + self.pops[state], self.links[state]
+        return count if state != DEAD else 1
 
 
 def build_automaton(
@@ -93,46 +96,8 @@ def build_automaton(
                 links[child], pops[child] = children[back][char], popped
             elif spells:
                 links[child], pops[child] = INNER, popped + len(char.encode())
-    width = max((ord(c) for ways in children for c in ways), default=0) + 2
-    ways = sorted((s * width + ord(c), t) for s, own in enumerate(children) for c, t in own.items())
-    keys, targets = np.array(ways or [(-1, DEAD)], np.int64).T
-    return Automaton(width, keys, targets, np.array(links), np.array(pops), spells)
-
-
-def count_pieces(automaton: Automaton, words: list[str]) -> np.ndarray:
-    """How many pieces greedy matching cuts each word into; 1 if it cannot (one unknown token)."""
-    sizes = np.array([len(w) for w in words], np.int64)
-    order = np.argsort(-sizes, kind="stable")  # words still being read come first
-    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    states, counts = np.full(len(words), START), np.zeros(len(words), np.int64)
-
-    def fall(at: np.ndarray) -> np.ndarray:
-        """Follow the failure links of the words ``at``; returns those with a way on."""
-        counts[at] += automaton.pops[states[at]]
-        states[at] = automaton.links[states[at]]
-        return at[states[at] != DEAD]
-
-    for place in range(int(sizes.max(initial=0))):
-        active = np.arange(np.searchsorted(-sizes, -place))
-        active = active[states[active] != DEAD]
-        while len(active):
-            read = chars[starts[active] + place]
-            ahead = automaton.step(states[active], read)
-            if automaton.spells:
-                alone = (ahead == DEAD) & (states[active] == INNER)
-                counts[active[alone]] += byte_sizes(read[alone])
-                ahead[alone] = INNER
-            moved = ahead != DEAD
-            states[active[moved]] = ahead[moved]
-            active = fall(active[~moved])
-    rest = np.flatnonzero(states > INNER)
-    while len(rest):
-        rest = fall(rest)
-        rest = rest[states[rest] != INNER]
-    result = np.empty_like(counts)
-    result[order] = np.where((states == DEAD) & (sizes > 0), 1, counts)
-    return result
+    ways = {(s, char): child for s, own in enumerate(children) for char, child in own.items()}
+    return Automaton(ways, links, pops, spells)
 
 
 def word_pieces(model_path: str) -> tuple[list[str], list[str], bool]:
@@ -165,7 +130,7 @@ def count_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             codes, offsets, distinct = coded_words(texts_of(batch, "text"))
-            counts = count_pieces(automaton, distinct.to_pylist())
+            counts = np.array([automaton.count(w) for w in distinct.to_pylist()], np.int64)
             sums = np.concatenate([[0], np.cumsum(counts[codes])])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.diff(offsets)), pa.array(np.diff(sums[offsets]))],
