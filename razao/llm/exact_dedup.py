@@ -4,8 +4,9 @@ Texts are equal when they are identical without white space. Sending every
 text over the network to find the few equal ones is wasteful, so partitions
 first send only their sorted 64-bit fingerprints, as Golomb-coded gaps, to the
 owner of each fingerprint range. Owners answer with one bit per fingerprint:
-seen elsewhere or not. Only the rows behind set bits (the suspects) are then
-shuffled with their text and compared byte by byte.
+seen elsewhere or not. The fingerprints behind set bits (the suspects) go into a
+bitmap of fixed size, which every task gets. Only texts that it lets through are
+then shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -107,8 +108,23 @@ def _sha(column: str) -> Column:
     return F.coalesce(F.sha2(column, 256), F.lit(""))
 
 
+def _let_through(texts: DataFrame, suspects: DataFrame, filter_bits: int) -> DataFrame:
+    """The texts whose fingerprint ends in the same ``filter_bits`` bits as a suspect's."""
+    def place(of: DataFrame) -> tuple[Column, Column]:
+        low = of["fingerprint"].bitwiseAND(F.lit((1 << filter_bits) - 1))
+        return F.shiftright(low, 15), low.bitwiseAND(F.lit((1 << 15) - 1))
+
+    block, bit = place(suspects)
+    bitmaps = suspects.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    block, bit = place(texts)
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10)
+    return texts.join(F.broadcast(bitmaps), block == bitmaps["block"]).filter(
+        F.getbit(byte.cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1).select(texts.columns)
+
+
 def find_copies(
-    docs: DataFrame, id_col: str = "doc_id", text: str = "text", order_col: str | None = None
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", order_col: str | None = None,
+    filter_bits: int = 26,
 ) -> DataFrame:
     """Group the rows of ``docs`` whose texts are equal but for white space.
 
@@ -120,6 +136,10 @@ def find_copies(
     other. Rows that repeat an id with the same text count in ``group_size``
     but share one verdict. Rows with a null id stay only when no copy has an
     id. Other columns are not read; an empty table gives an empty result.
+
+    The bitmap that holds back texts without a copy has ``2**filter_bits`` bits
+    (8 MB by default). With more suspects than that it lets most texts through,
+    which costs time only.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -142,10 +162,11 @@ def find_copies(
     replies = sent.groupBy("owner").applyInPandas(
         _answer, "part int, owner long, bitmap binary")
     suspects = prints.groupBy("part").cogroup(replies.groupBy("part")).applyInPandas(
-        _suspects(owner_bits), "fingerprint long").distinct()
+        _suspects(owner_bits), "fingerprint long").distinct().checkpoint()
 
+    printed = texts.withColumn("fingerprint", F.xxhash64("packed"))
     alike = (
-        texts.withColumn("fingerprint", F.xxhash64("packed")).join(suspects, "fingerprint")
+        _let_through(printed, suspects, filter_bits).join(suspects, "fingerprint")
         .groupBy("packed").agg(
             F.min(F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("order").alias("last"),
                            "order", "id")).id.alias("keep"),
