@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
+from collections.abc import Generator, Iterable, Iterator
+from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from razao.llm.words import read_parquet, slices, texts_of
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style template noscript title datalist iframe object".split())
-LINES = set("address article aside body dd details div dt fieldset figcaption figure footer form "
+UNSEEN = set("head script style template noscript title datalist iframe object "
+             "audio canvas noembed noframes video".split())
+LINES = set("address article aside body dd details dialog div dt fieldset figcaption figure footer form "
             "header hgroup html legend li main nav option section summary table tr".split())
 APART = set("blockquote dl h1 h2 h3 h4 h5 h6 hr ol p pre ul".split())
 # A start tag ends open elements of these kinds, as far up as the ones in SCOPE.
@@ -34,24 +36,42 @@ ENDS = {
 SCOPE = {"ul", "ol", "dl", "table", "select", "td", "th"}
 # Any other start tag, like text, ends an open head: authors may leave out its end and the body.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
-HIDDEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+# Elements whose content holds no tags: it ends at their own end tag.
+RAW = set("iframe noembed noframes script style textarea title xmp".split())
+# A comment, a declaration, an end tag or a start tag with its attributes. What
+# is left open runs to the end of the page, so each character is read once.
+TAG = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?|</([a-z][^\s/>]*+)[^>]*+>?"
+    r"""|<([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?""", re.I | re.S)
+ATTRIBUTE = re.compile(
+    r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s]++)))?""")
+NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
 BLANK = re.compile(r"[ \t\n\r\f]+")
-# What deeper elements hold stands beside them; browsers have such a limit too.
-MAX_DEPTH = 200
-# Columns are padded up to this width; longer cells just push the next one on.
-MAX_PAD = 40
+# Longer lines do not widen their table column: the next cells go below them.
+WIDE = 40
+# The widest and longest spans of a table cell that browsers allow.
+MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 
 
 class Element:
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    """A tag with its content. ``seen`` is false where text is invisible, but takes up space."""
 
+    def __init__(self, tag: str, given: dict[str, str] | None = None, seen: bool = True):
+        self.tag, self.given, self.seen, self.children = tag, given or {}, seen, []
 
-class TreeBuilder(HTMLParser):
-    """Builds a tree of :class:`Element` and text, with implied end tags."""
+    def span(self, name: str) -> int:
+        value = re.match(r"\s*(\d{1,9})", self.given.get(name, ""))
+        return min(max(1, int(value[1])), MAX_SPANS[name]) if value else 1
+
+
+class TreeBuilder:
+    """Builds a tree of :class:`Element` and text, with implied end tags.
+
+    What is never displayed stays out of the tree.
+    """
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
         self.places = defaultdict(list)  # where in ``open`` the elements of each tag are
 
@@ -62,43 +82,55 @@ class TreeBuilder(HTMLParser):
     def _close(self, place: int) -> None:
         """Close the element at ``place`` and all inside it."""
         while len(self.open) > place:
-            closed = self.open.pop()
-            self.places[closed.tag].pop()
-            if closed.children is self.open[-1].children:  # too deep: set off what follows
-                closed.children.append(Element(closed.tag))
+            self.places[self.open.pop().tag].pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close(len(self.open) - 1)
         ends = ENDS.get(tag, ())
         while (place := self._last(ends)) and place >= self._last(SCOPE):
             self._close(place)
-        given = dict(attrs)
-        element = Element(tag, tag in UNSEEN or "hidden" in given or bool(
-            HIDDEN.search(given.get("style") or "")))
-        beside = self.open[-1].children
-        beside.append(element)
-        if tag in VOID:
-            return
-        if len(self.open) >= MAX_DEPTH and not element.hidden:
-            element = Element(tag)
-            element.children = beside
-        self.places[tag].append(len(self.open))
-        self.open.append(element)
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes void elements only
-
-    def handle_endtag(self, tag: str) -> None:
+        given = {}
+        for name, *values in ATTRIBUTE.findall(attributes):
+            given.setdefault(name.lower(), unescape("".join(values)))
+        style = given.get("style", "")
+        seen = VISIBILITY.findall(style)
+        element = Element(tag, given, seen[-1].lower() == "visible" if seen else self.open[-1].seen)
+        if not (tag in UNSEEN or "hidden" in given or NO_DISPLAY.search(style)
+                or (tag == "dialog" and "open" not in given)):
+            self.open[-1].children.append(element)
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            self.open.append(element)
+
+    def end(self, tag: str) -> None:
         place = self._last([tag])
         if place and (tag in ("table", "tr") or place >= self._last(("td", "th", "table"))):
             self._close(place)
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if self.open[-1].tag == "head" and BLANK.sub("", data):
             self._close(len(self.open) - 1)
-        if data:
-            self.open[-1].children.append(data)
+        if data and self.open[-1].seen:
+            self.open[-1].children.append(unescape(data))
+
+    def read(self, html: str) -> Element:
+        """The tree of a whole page."""
+        at = 0
+        while found := TAG.search(html, at):
+            self.text(html[at:found.start()])
+            at = found.end()
+            if found[1]:
+                self.end(found[1].lower())
+            elif found[2]:
+                tag = found[2].lower()
+                self.start(tag, found[3])
+                if tag in RAW:
+                    end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I).search(html, at).start()
+                    self.text(html[at:end])
+                    at = end
+        self.text(html[at:])
+        return self.open[0]
 
 
 class Page:
@@ -127,7 +159,24 @@ class Page:
             self.space = words[-1] == " "
 
 
-def _render(element: Element, page: Page, verbatim: bool = False) -> None:
+# The functions below are generators that yield the calls they need done, so
+# that ``_run`` can nest them as deeply as a page nests its elements.
+Steps = Generator["Steps", str | None, str | None]
+
+
+def _run(steps: Steps) -> str | None:
+    calls, result = [steps], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as end:
+            calls.pop()
+            result = end.value
+    return result
+
+
+def _render(element: Element, page: Page, verbatim: bool = False) -> Steps:
     """Write an element's visible content to ``page``."""
     number = 0
     for child in element.children:
@@ -137,8 +186,6 @@ def _render(element: Element, page: Page, verbatim: bool = False) -> None:
             else:
                 page.text(child)
             continue
-        if child.hidden:
-            continue
         inner_list = element.tag == "li" and child.tag in ("ul", "ol")
         gap = 1 if inner_list or child.tag in LINES else 2 if child.tag in APART else 0
         if child.tag == "br" and verbatim:
@@ -152,70 +199,108 @@ def _render(element: Element, page: Page, verbatim: bool = False) -> None:
         if child.tag == "li":
             number += 1
             mark = f"{number}. " if element.tag == "ol" else "- "
-            if item := _block(child, verbatim):
+            if item := (yield _block(child, verbatim)):
                 page.write(mark + re.sub(r"\n(?!\n)", "\n" + " " * len(mark), item))
         elif child.tag == "table":
-            if table := _table(child):
+            if table := (yield _table(child)):
                 page.write(table)
         elif child.tag == "pre":
-            if block := _block(child, True):
+            if block := (yield _block(child, True)):
                 page.write(block)
-        else:
-            _render(child, page, verbatim)
+        elif child.children:
+            yield _render(child, page, verbatim)
         if gap:
             page.feed(gap)
 
 
-def _block(element: Element, verbatim: bool = False) -> str:
+def _block(element: Element, verbatim: bool = False) -> Steps:
     page = Page()
-    _render(element, page, verbatim)
+    yield _render(element, page, verbatim)
     text = "".join(page.parts)
     return text.strip("\n") if verbatim else text
 
 
-def _table(table: Element) -> str:
+def _table(table: Element) -> Steps:
     """Rows as lines and cells in columns; text outside of rows comes first."""
     rows, outside = [], Element("caption")
     for part in table.children:
-        inner = part.tag in ("thead", "tbody", "tfoot") if isinstance(part, Element) else False
-        for child in part.children if inner and not part.hidden else [part]:
+        inner = isinstance(part, Element) and part.tag in ("thead", "tbody", "tfoot")
+        for child in part.children if inner else [part]:
             if isinstance(child, Element) and child.tag == "tr":
-                rows.append([] if child.hidden else [
-                    _block(c) if c.tag in ("td", "th") else _block(_wrap(c))
-                    for c in map(_wrap_text, child.children) if not c.hidden])
-            elif not inner or not part.hidden:
+                rows.append([c if isinstance(c, Element) and c.tag in ("td", "th") else _wrap(c)
+                             for c in child.children if not isinstance(c, str) or c.strip()])
+            else:
                 outside.children.append(child)
-    rows = [row for row in rows if any(row)]
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for i, cell in enumerate(row):
-            longest = max(map(len, cell.split("\n")))
-            widths[i] = max(widths[i], longest if longest <= MAX_PAD else 0)
-    lines = [_block(outside)] if outside.children else []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for i in range(max(map(len, cells))):
-            lines.append("  ".join(
-                (c[i] if i < len(c) else "").ljust(w) for c, w in zip(cells, widths)).rstrip())
-    return "\n".join(line for line in lines if line)
-
-
-def _wrap(child: Element) -> Element:
+    cells = []  # row, first column, column after the last, lines
+    for number, first, cell in _placed(rows):
+        if text := (yield _block(cell)):
+            cells.append((number, first, first + cell.span("colspan"), text.split("\n")))
+    above = yield _block(outside)
+    return "\n".join([above] * bool(above) + _aligned(cells))
+
+
+def _placed(rows: list[list[Element]]) -> Iterator[tuple[int, int, Element]]:
+    """Each cell with its row and first column, beside cells that reach down from above."""
+    reaching = []  # first column, column after the last, row after the last
+    for number, row in enumerate(rows):
+        column, kept = 0, []
+        above = iter(reaching)
+        ahead = next(above, None)
+        for cell in row:
+            while ahead and (ahead[2] <= number or ahead[0] <= column):
+                if ahead[2] > number:
+                    column = max(column, ahead[1])
+                    kept.append(ahead)
+                ahead = next(above, None)
+            yield number, column, cell
+            after = column + cell.span("colspan")
+            if (down := cell.span("rowspan")) > 1:
+                kept.append((column, after, number + down))
+            column = after
+        if row:
+            reaching = sorted(kept + [ahead] * bool(ahead) + list(above))
+
+
+def _aligned(cells: list[tuple[int, int, int, list[str]]]) -> list[str]:
+    """The lines of a table whose columns start at the same place in every row."""
+    firsts = sorted({first for _, first, _, _ in cells})
+    place = {first: i for i, first in enumerate(firsts)}
+    widths = [0] * len(firsts)
+    for _, first, after, lines in sorted(cells, key=lambda c: c[2] - c[1]):
+        last = place[first]
+        while last + 1 < len(firsts) and firsts[last + 1] < after:
+            last += 1
+        longest = max(map(len, lines))
+        if longest <= WIDE:
+            room = sum(widths[place[first]:last + 1]) + 2 * (last - place[first])
+            widths[last] += max(0, longest - room)
+    starts = {first: sum(widths[:i]) + 2 * i for i, first in enumerate(firsts)}
+
+    out, beside = [], []
+    for cell, following in zip_longest(cells, cells[1:]):
+        beside.append((starts[cell[1]], cell[3]))
+        if (following and following[0] == cell[0]
+                and starts[cell[1]] + max(map(len, cell[3])) + 2 <= starts[following[1]]):
+            continue
+        for i in range(max(len(lines) for _, lines in beside)):
+            line = ""
+            for start, lines in beside:
+                if i < len(lines) and lines[i]:
+                    line = line.ljust(start) + lines[i]
+            out.append(line.rstrip())
+        beside = []
+    return [line for line in out if line]
+
+
+def _wrap(child: Element | str) -> Element:
     outer = Element("td")
     outer.children.append(child)
     return outer
 
 
-def _wrap_text(child: Element | str) -> Element:
-    return _wrap(child) if isinstance(child, str) else child
-
-
 def visible_text(html: str) -> str:
     """All text that a browser would show of ``html``, one block per line."""
-    builder = TreeBuilder()
-    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    builder.close()
-    return _block(builder.open[0])
+    return _run(_block(TreeBuilder().read(html.replace("\r\n", "\n").replace("\r", "\n"))))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
