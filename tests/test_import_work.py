@@ -39,3 +39,17 @@ def test_one_file_tells_how_often_a_purchase_was_made(spark):
     assert [(r.file_id, r.source_pos) for r in got.orderBy("source_pos").collect()] == [(1, 2), (1, 4)]
     few = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(spark, 10) == few and partitions_for(spark, 50_000_001) == 101
+
+
+def test_imported_rows_are_categorised_once(spark, sf_small):
+    store, ledger, categories = open_store(spark, sf_small, "counted-import", None)
+    counters = []
+
+    def categorize(rows, categories):
+        text, seen = counted(spark, F.col("description"))
+        counters.append(seen)
+        return imports.default_categorize(rows.withColumn("description", text), categories)
+
+    rows = imports.import_statements(
+        ingest.sources(spark, sf_small), ledger, categories, store, categorize)
+    assert rows.count() == len(rows.collect()) == counters[0].value > 0
