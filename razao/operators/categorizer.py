@@ -3,8 +3,9 @@
 Descriptions are reduced to their key (trimmed, lower-cased, external-id
 suffix removed), split into at most 64 word tokens, hashed into term counts,
 weighted by IDF and fed to a multinomial naive Bayes model. Training is one
-distributed pass over the labelled rows plus one for the IDF weights, with
-no vocabulary gathered on the driver; scoring is a map-side transform. The
+distributed pass over the labelled rows, which counts equal texts, and a few
+over these counts, with no vocabulary gathered on the driver; scoring is a
+map-side transform. The
 label list (category names in binary order) is part of the saved pipeline,
 so a loaded model decodes exactly as it was trained.
 """
@@ -13,13 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from razao.functions.text import description_key, word_tokens
+from razao.session import checkpoint_root
 from razao.tables import FALLBACK_CATEGORY
 
 MIN_TRAINING_ROWS = 20
@@ -51,17 +56,27 @@ def training_rows(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     return with_tokens(rows)
 
 
-def categorizer_pipeline() -> Pipeline:
-    indexer = StringIndexer(inputCol="category", outputCol="label",
-                            stringOrderType="alphabetAsc", handleInvalid="error")
-    return Pipeline(stages=[
-        indexer,
+def term_weights(texts: DataFrame) -> DenseVector:
+    """Each hashed term's inverse document frequency, over texts that stand for ``rows`` each."""
+    present = HashingTF(inputCol="tokens", outputCol="present", numFeatures=HASH_FEATURES, binary=True)
+    found = present.transform(texts).agg(
+        Summarizer.metrics("sum").summary(F.col("present"), F.col("rows")).alias("s"),
+        F.sum("rows").alias("rows")).first()
+    return DenseVector(np.log((found.rows + 1) / (np.rint(found.s["sum"].toArray()) + 1)))
+
+
+def fit_pipeline(texts: DataFrame) -> PipelineModel:
+    """The model of distinct labelled texts, each counted as many times as it has ``rows``."""
+    stages = [
+        StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc",
+                      handleInvalid="error").fit(texts),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1,
-                   modelType="multinomial", predictionCol="prediction_index",
-                   probabilityCol="probability", rawPredictionCol="raw_prediction"),
-    ])
+        ElementwiseProduct(scalingVec=term_weights(texts), inputCol="tf", outputCol="features"),
+    ]
+    bayes = NaiveBayes(featuresCol="features", labelCol="label", weightCol="rows", smoothing=0.1,
+                       modelType="multinomial", predictionCol="prediction_index",
+                       probabilityCol="probability", rawPredictionCol="raw_prediction")
+    return PipelineModel([*stages, bayes.fit(PipelineModel(stages).transform(texts))])
 
 
 class Categorizer:
@@ -93,12 +108,16 @@ class Categorizer:
 def fit_categorizer(rows: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> Categorizer:
     """Fit on ``rows`` (tokens and category); refuse fewer than ``min_rows``.
 
-    The check takes at most ``min_rows`` rows instead of counting them all.
+    The check takes at most ``min_rows`` rows instead of counting them all. Most
+    rows repeat the text of others, so equal ones are counted first, in the only
+    pass over all rows, and the model is fitted on the counts.
     """
     n = len(rows.select(F.lit(1)).take(min_rows))
     if n < min_rows:
         raise TooFewTrainingRows(f"{n} labelled rows; at least {min_rows} are needed")
-    return Categorizer(categorizer_pipeline().fit(rows.select("tokens", "category")))
+    checkpoint_root(rows.sparkSession)
+    texts = rows.groupBy("tokens", "category").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    return Categorizer(fit_pipeline(texts))
 
 
 def encode_labels(ledger: DataFrame, categories: DataFrame) -> DataFrame:

@@ -53,3 +53,18 @@ def test_imported_rows_are_categorised_once(spark, sf_small):
     rows = imports.import_statements(
         ingest.sources(spark, sf_small), ledger, categories, store, categorize)
     assert rows.count() == len(rows.collect()) == counters[0].value > 0
+
+
+def test_training_reads_its_rows_once_and_weighs_terms_by_all_of_them(spark):
+    texts = [("pix mercado", "A"), ("pix mercado", "B"), ("pix luz", "B"), ("", "A")]
+    rows = spark.createDataFrame([t for i, t in enumerate(texts) for _ in range(10 * i + 7)],
+                                 "text string, category string")
+    text, seen = counted(spark, F.col("text"))
+    model = ml.fit_categorizer(rows.select(F.split(text, " ").alias("tokens"), "category"))
+    assert seen.value == rows.count()
+    tokens = rows.select(F.split("text", " ").alias("tokens"))
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=ml.HASH_FEATURES).transform(tokens)
+    assert np.allclose(model.model.stages[2].getScalingVec().toArray(),
+                       IDF(inputCol="tf").fit(tf).idf.toArray(), rtol=1e-12)
+    got = model.score(tokens.distinct()).collect()
+    assert {" ".join(r.tokens): r.predicted for r in got}["pix luz"] == "B"
