@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from razao.operators import imports
 from razao.operators.categories import drop_category_ids
-from razao.operators.ledger import new_category_names
+from razao.operators.ledger import apply_corrections, new_category_names
 from razao.operators.store import LedgerStore, read_categories, read_ledger
 from razao.plans import ledger_jobs, reporting
 from razao.plans.ingest import sources
 from razao.session import work_dir
-from razao.tables import FALLBACK_CATEGORY
+from razao.tables import CATEGORY_EDITS, FALLBACK_CATEGORY, read_table
 
 
 def ledger_cycle(spark: SparkSession, folder: str, store_root: str | None = None,
@@ -28,10 +28,14 @@ def ledger_cycle(spark: SparkSession, folder: str, store_root: str | None = None
     store = LedgerStore(spark, f"{root}/ledger")
     if not store.has_categories():
         store.replace_categories(read_categories(spark, folder))
-    if not store.has_transactions():  # ids without a category count as none
-        store.replace_transactions(drop_category_ids(read_ledger(spark, folder), store.categories()))
-
-    if not store.done("transactions", f"{run}-corrections"):
+    if not store.has_transactions():
+        # The first ledger is written with its corrections, not once before and once
+        # after them. Ids without a category count as none.
+        edits, categories = read_table(spark, folder, CATEGORY_EDITS), store.categories()
+        store.change_transactions(
+            drop_category_ids(read_ledger(spark, folder), categories),
+            lambda rows: apply_corrections(rows, edits, categories), f"{run}-corrections")
+    elif not store.done("transactions", f"{run}-corrections"):
         ledger_jobs.apply_corrections(spark, folder, root, f"{run}-corrections")
     if not store.done("import_summary", f"{run}-import"):
         if not store.categories().where(f"name = '{FALLBACK_CATEGORY}'").take(1):

@@ -68,3 +68,10 @@ def test_training_reads_its_rows_once_and_weighs_terms_by_all_of_them(spark):
                        IDF(inputCol="tf").fit(tf).idf.toArray(), rtol=1e-12)
     got = model.score(tokens.distinct()).collect()
     assert {" ".join(r.tokens): r.predicted for r in got}["pix luz"] == "B"
+
+
+def test_the_first_ledger_of_a_cycle_is_written_once(spark, sf_small, tmp_path):
+    cycle.ledger_cycle(spark, sf_small, str(tmp_path))
+    batches = cycle.LedgerStore(spark, f"{tmp_path}/ledger").batches("transactions")
+    assert Counter(step for _, _, step, _ in batches) == {
+        "cycle-corrections": 1, "": 1, "cycle-staged": 1, "cycle-requests": 1}
