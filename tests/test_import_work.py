@@ -75,3 +75,9 @@ def test_the_first_ledger_of_a_cycle_is_written_once(spark, sf_small, tmp_path):
     batches = cycle.LedgerStore(spark, f"{tmp_path}/ledger").batches("transactions")
     assert Counter(step for _, _, step, _ in batches) == {
         "cycle-corrections": 1, "": 1, "cycle-staged": 1, "cycle-requests": 1}
+
+
+def test_csv_lines_are_not_sorted_to_meet_their_layout(spark, sf_small):
+    src = ingest.sources(spark, sf_small)
+    plan = plan_of(csv_files.csv_data_lines(src.statement_files, src.csv_lines))
+    assert "ShuffledHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
