@@ -81,3 +81,11 @@ def test_csv_lines_are_not_sorted_to_meet_their_layout(spark, sf_small):
     src = ingest.sources(spark, sf_small)
     plan = plan_of(csv_files.csv_data_lines(src.statement_files, src.csv_lines))
     assert "ShuffledHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_rows_stay_in_place_when_no_file_was_begun(spark):
+    rows = spark.range(4).withColumnRenamed("id", "file_id")
+    nothing = spark.createDataFrame([(None,), (9,)], "file_id long")
+    assert "Join" not in plan_of(imports.without_files(rows, nothing, rows))
+    begun = spark.createDataFrame([(2,), (2,), (None,)], "file_id long")
+    assert sorted(r.file_id for r in imports.without_files(rows, begun, rows).collect()) == [0, 1, 3]
