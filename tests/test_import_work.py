@@ -1,5 +1,6 @@
 """How often imports read, move and write their rows."""
 
+import datetime as dt
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from razao.operators import categorizer as ml
-from razao.operators import imports
+from razao.operators import export, imports, reports
 from razao.operators.store import open_store
 from razao.plans import cycle, ingest
 from razao.session import partitions_for
@@ -70,6 +71,24 @@ def test_training_reads_its_rows_once_and_weighs_terms_by_all_of_them(spark):
     assert {" ".join(r.tokens): r.predicted for r in got}["pix luz"] == "B"
 
 
+def test_exported_reports_read_the_ledger_once(spark, tmp_path):
+    # Made-up rows: months and categories without an amount, without a category and unknown ones.
+    day = dt.date
+    ledger = spark.createDataFrame(
+        [(day(2025, 1, 5), "1.25", 1), (day(2025, 1, 5), "1.25", 1), (day(2025, 2, 1), None, 2),
+         (day(2025, 3, 1), "-7.10", None), (day(2025, 3, 2), "4.00", 9), (None, "2.00", 3)],
+        "date date, value string, category_id long")
+    categories = spark.createDataFrame([(1, "A"), (2, "B"), (3, "A")], "id long, name string")
+    value, seen = counted(spark, F.col("value"))
+    got = export.export_reports(ledger.withColumn("value", value.cast("decimal(18,2)")), categories,
+                                str(tmp_path), dt.datetime(2025, 4, 1)).collect()
+    assert seen.value == ledger.count()
+    plain = ledger.withColumn("value", F.col("value").cast("decimal(18,2)"))
+    want = [*reports.category_report(plain, categories).collect(),
+            *reports.monthly_report(plain).collect()]
+    assert Counter(tuple(r)[1:] for r in got) == Counter(map(tuple, want))
+
+
 def test_the_first_ledger_of_a_cycle_is_written_once(spark, sf_small, tmp_path):
     cycle.ledger_cycle(spark, sf_small, str(tmp_path))
     batches = cycle.LedgerStore(spark, f"{tmp_path}/ledger").batches("transactions")
