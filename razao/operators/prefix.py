reconcile_statements: number and match equal rows where they meet

Symptom: Matching took seven shuffles of all rows or of their totals, although hardly any account, date and value has more than a few rows.
Evidence: The event log over 10 copies of the tables shows 469 of 577 MB shuffled in the numbering and in the grouping after it.
Fix: Rows are counted in 4096 buckets first; small groups then move once and are numbered and matched in one task, and only groups of about half a million rows or more still take the distributed prefix sum.
Effect: at 1 GB of input CPU 1745 -> 1106 s, shuffle 6.05 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.58 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 738 -> 169 MB; at 6 GB of input CPU 7466 -> 4677 s, shuffle 36.78 -> 13.23 GB, spill 0.00 -> 0.09 GB, read 9.68 -> 9.44 GB, longest task 114 -> 111 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 1677 -> 1112 s, shuffle 6.05 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.58 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 738 -> 169 MB.

@@ -8,6 +8,10 @@ per slice and group, bounded by slice count plus group count) give every
 slice its opening offset within the group, and the offsets are joined back.
 A reliable checkpoint pins the slices so a lost executor cannot reshuffle
 rows between them.
+
+Where most groups are small, that moves every row several times for the sake of
+a few. A caller may then ask for small groups to be kept whole: they are moved
+once and summed by a window, and only rows of large groups take the long way.
 """
 
 from __future__ import annotations
@@ -15,18 +19,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from razao.session import checkpoint_root
+from razao.session import checkpoint_root, partitions_for
+
+# Groups are counted in so many buckets, a fixed number of rows for the driver. A bucket
+# with so many rows above the average holds a group too large for one task.
+BUCKETS, LARGE_GROUP = 4096, 500_000
+
+
+def by_group_size(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of small groups, with each group in one task, and the rest, if any.
+
+    The rest are the rows of large groups and of those that share a bucket with one.
+    """
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(BUCKETS))
+    rows = dict(df.groupBy(bucket.alias("bucket")).count().collect())
+    total = sum(rows.values())
+    crowded = [b for b, n in rows.items() if n > total / BUCKETS + LARGE_GROUP]
+    parts = partitions_for(df.sparkSession, total)
+    if not crowded:
+        return df.repartition(parts, *cols), None
+    return df.where(~bucket.isin(crowded)).repartition(parts, *cols), df.where(bucket.isin(crowded))
 
 
 def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str],
                   amount: Column, out_col: str, inclusive: bool = True,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, together: list[str] | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``amount`` over earlier rows of the group.
 
     With ``inclusive`` the row's own amount is included. Groups compare
     null-safely, so null is a group of its own. ``order_cols`` must order
-    the rows of a group totally.
+    the rows of a group totally. ``together`` names some of ``group_cols``: rows
+    equal in these stay in one task where they are few, so that the caller can
+    group by them without moving rows again.
     """
+    frame_end = Window.currentRow if inclusive else -1
+    if together:
+        small, large = by_group_size(df, together)
+        earlier = (Window.partitionBy(*group_cols).orderBy(*order_cols)
+                   .rowsBetween(Window.unboundedPreceding, frame_end))
+        kind = df.select(F.sum(amount)).schema[0].dataType
+        summed = small.withColumn(
+            out_col, F.coalesce(F.sum(amount).over(earlier), F.lit(0).cast(kind)))
+        if large is None:
+            return summed
+        return summed.unionByName(
+            running_total(large, group_cols, order_cols, amount, out_col, inclusive, partitions)
+            .withColumn(out_col, F.col(out_col).cast(kind)))
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,7 +72,6 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .repartitionByRange(n, *group_cols, *order_cols)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint())
-    frame_end = Window.currentRow if inclusive else -1
     within = (Window.partitionBy("_slice", *group_cols).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, frame_end))
     local = sliced.withColumn("_local", F.sum("_amount").over(within))

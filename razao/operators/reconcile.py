@@ -18,9 +18,10 @@ def reconcile(statement_rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Rows match when account, date and value are equal; nulls equal each other.
     Among equal rows the n-th statement row (by file and position) takes the
-    n-th ledger row (by id), so two equal purchases need two ledger rows. The
-    numbers come from a distributed prefix sum and are part of the key that the
-    rows are grouped by: a very common amount is spread over many tasks.
+    n-th ledger row (by id), so two equal purchases need two ledger rows. Equal
+    rows are numbered and matched in one task, except those of a very common
+    amount: their numbers come from a distributed prefix sum and are part of the
+    key that the rows are grouped by, which spreads them over many tasks.
     """
     same = ["account", "date", "value"]
     no_number = F.lit(None).cast("bigint")
@@ -31,7 +32,8 @@ def reconcile(statement_rows: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("id").alias("ledger_id")))
     numbered = running_total(
         rows.withColumn("in_ledger", F.col("ledger_id").isNotNull()), [*same, "in_ledger"],
-        ["file_id", "source_pos", "ledger_id"], F.lit(1).cast("bigint"), "n")
+        ["file_id", "source_pos", "ledger_id"], F.lit(1).cast("bigint"), "n",
+        together=same)
     status = (F.when(F.col("ledger_id").isNull(), "missing_in_ledger")
               .when(F.col("file_id").isNull(), "not_in_statements").otherwise("matched"))
     return numbered.groupBy(*same, "n").agg(

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from razao.operators import merchants, reconcile
+from razao.operators import merchants, prefix, reconcile
 from razao.plans import ingest, reporting
 from razao.sources import statements
 
@@ -31,8 +31,10 @@ def plain_matches(statement_rows, ledger):
                   for key, left in saved.items() for own in left]
 
 
-def test_rows_match_one_to_one(spark):
+@pytest.mark.parametrize("large", [prefix.LARGE_GROUP, 50])
+def test_rows_match_one_to_one(spark, monkeypatch, large):
     """Made-up rows: one very common amount, nulls and repeats."""
+    monkeypatch.setattr(prefix, "LARGE_GROUP", large)
     rng = random.Random(2)
     day = dt.date(2025, 1, 1)
 
@@ -51,6 +53,25 @@ def test_rows_match_one_to_one(spark):
     assert Counter(map(tuple, got.collect())) == Counter(plain_matches(received, saved))
 
 
+def test_rows_of_rare_amounts_move_once(spark):
+    rows = spark.createDataFrame([(1, 1, "a", dt.date(2025, 1, 1), Decimal(1), "x")], ROWS)
+    got = reconcile.reconcile(rows, spark.createDataFrame([], LEDGER))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line for line in plan.splitlines()) == 1
+
+
+def test_totals_are_the_same_for_large_and_small_groups(spark, monkeypatch):
+    # Made-up amounts in a large and a few small groups, with nulls.
+    rows = spark.range(300).selectExpr(
+        "if(id < 200, null, id % 7) g", "id % 2 side", "id",
+        "cast(if(id % 5 = 0, null, id / 4) as decimal(18,2)) value")
+    monkeypatch.setattr(prefix, "LARGE_GROUP", 100)
+    for inclusive in (True, False):
+        want, got = (prefix.running_total(rows, ["g", "side"], ["id"], F.col("value"), "total",
+                                          inclusive, together=near) for near in (None, ["g"]))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_gaps_of_small_tables(spark):
     day = dt.date
     received = [(1, 1, None, day(2025, 1, 2)), (1, 2, None, day(2025, 2, 2)), (2, 1, "a", day(2025, 1, 5)),
