@@ -8,7 +8,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from razao.operators import categorizer as ml
-from razao.operators import export, imports, reports
+from razao.operators import export, imports, prefix, reports
 from razao.operators.store import open_store
 from razao.plans import cycle, ingest
 from razao.session import partitions_for
@@ -42,6 +42,30 @@ def test_one_file_tells_how_often_a_purchase_was_made(spark):
     assert partitions_for(spark, 10) == few and partitions_for(spark, 50_000_001) == 101
 
 
+def test_rows_saved_before_are_found_for_large_and_small_groups(spark, monkeypatch):
+    # Made-up purchases: a very common one, rare ones and some without account or value.
+    purchase = ["if(id % 3 = 0, 'a', if(id % 11 = 0, null, 'b')) account",
+                "if(id % 19 = 1, date'2025-02-01', date'2025-01-10') date",
+                "cast(if(id % 3 = 0, 5, if(id % 13 = 0, null, id % 17)) as decimal(18,2)) value"]
+    rows = spark.range(600).selectExpr("(id * id) % 7 file_id", "id source_pos", *purchase)
+    ledger = spark.range(40, 120).selectExpr("id", *purchase)
+    same = ["account", "date", "value"]
+    in_files, wanted = {}, set()
+    for r in rows.orderBy("source_pos").collect():
+        in_files.setdefault(tuple(r[2:]), {}).setdefault(r.file_id, []).append(r.source_pos)
+    saved = Counter(map(tuple, ledger.select(*same).collect()))
+    for key, files in in_files.items():
+        fullest = max(files, key=lambda f: (len(files[f]), -f))
+        wanted |= {(fullest, at) for at in files[fullest][saved[key]:]}
+    for large in (prefix.LARGE_GROUP, 100):
+        monkeypatch.setattr(prefix, "LARGE_GROUP", large)
+        got = imports.not_saved_yet(rows, ledger)
+        assert got.columns == rows.columns
+        assert Counter((r.file_id, r.source_pos) for r in got.collect()) == Counter(wanted)
+    small, _ = prefix.by_group_size(rows, same)
+    assert plan_of(imports.of_fullest_files(small, same)).count("Exchange") == 1
+
+
 def test_imported_rows_are_categorised_once(spark, sf_small):
     store, ledger, categories = open_store(spark, sf_small, "counted-import", None)
     counters = []
